@@ -1,10 +1,12 @@
 """Monthly KPI forecasts learned from past actuals.
 
-Each KPI series is fitted separately as a linear trend over the month index plus an
-additive month-of-year effect (the mean residual of that calendar month). The fit uses
-Spark's ``regr_slope`` / ``regr_intercept`` aggregates grouped by KPI, so the training
-data is reduced by partial aggregation and never gathered in one place; forecasts are
-then generated from the fitted parameters for the requested horizon.
+Each KPI series is modelled as a linear trend over the month index plus a level per
+calendar month (a month-of-year effect). The slope is the within-month least-squares
+estimate (values and month indexes demeaned within each calendar month), so a seasonal
+pattern cannot leak into the trend; each month's level is then its mean minus the
+trend at its mean month index. With less than a year of data the slope falls back to
+a plain regression. All of it is grouped aggregates over the (KPI, month) rows, so the
+training data is reduced by partial aggregation and never gathered in one place.
 """
 
 from __future__ import annotations
@@ -28,16 +30,20 @@ def to_long(wide: DataFrame, kpis: tuple[str, ...] = KPI_COLUMNS) -> DataFrame:
 
 
 def fit_trend_season(long: DataFrame) -> DataFrame:
-    """Per KPI: slope, intercept, last observed month index and month-of-year effects."""
+    """Per KPI: slope, overall level, last month index and a level per calendar month."""
     t = long.withColumn("t", month_index().cast("double"))
-    trend = t.groupBy("kpi").agg(
-        F.regr_slope("value", "t").alias("slope"), F.regr_intercept("value", "t").alias("intercept"),
-        F.avg("value").alias("mean"), F.max("t").alias("last_t"))
-    resid = (t.join(trend, "kpi")
-              .withColumn("fit", F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean")))
-              .groupBy("kpi", "month").agg(F.avg(F.col("value") - F.col("fit")).alias("season")))
-    seasons = resid.groupBy("kpi").agg(F.map_from_entries(F.collect_list(F.struct("month", "season"))).alias("seasons"))
-    return trend.join(seasons, "kpi", "left")
+    by_month = t.groupBy("kpi", "month").agg(F.avg("t").alias("tm"), F.avg("value").alias("ym"))
+    d = (t.join(by_month, ["kpi", "month"])
+          .withColumn("dt", F.col("t") - F.col("tm")).withColumn("dy", F.col("value") - F.col("ym")))
+    within = F.try_divide(F.sum(F.col("dt") * F.col("dy")), F.sum(F.col("dt") * F.col("dt")))
+    fit = d.groupBy("kpi").agg(
+        F.coalesce(within, F.regr_slope("value", "t"), F.lit(0.0)).alias("slope"),
+        F.avg("t").alias("t_mean"), F.avg("value").alias("mean"), F.max("t").alias("last_t"))
+    levels = (by_month.join(fit.select("kpi", "slope"), "kpi")
+                      .groupBy("kpi")
+                      .agg(F.map_from_entries(F.collect_list(F.struct(
+                          "month", F.col("ym") - F.col("slope") * F.col("tm")))).alias("levels")))
+    return fit.withColumn("level", F.col("mean") - F.col("slope") * F.col("t_mean")).join(levels, "kpi", "left")
 
 
 def forecast_months(params: DataFrame, horizon: int = 12) -> DataFrame:
@@ -45,10 +51,9 @@ def forecast_months(params: DataFrame, horizon: int = 12) -> DataFrame:
     steps = params.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t = F.col("last_t") + F.col("step")
     month = (t % F.lit(12) + F.lit(1)).cast("bigint")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * t, F.col("mean"))
-    season = F.coalesce(F.element_at(F.col("seasons"), month), F.lit(0.0))
+    level = F.coalesce(F.element_at(F.col("levels"), month), F.col("level"))
     return steps.select(F.floor(t / F.lit(12)).cast("bigint").alias("year"), month.alias("month"), "kpi",
-                        (trend + season).alias("value"))
+                        (level + F.col("slope") * t).alias("value"))
 
 
 def to_wide(long: DataFrame, label: str = MODEL_LABEL, kpis: tuple[str, ...] = KPI_COLUMNS) -> DataFrame:
