@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readership.functions.dates import as_date
-from readership.functions.text import count_matching
 from readership.operators.attribution import (
-    ELEMENT_NAME, PRODUCT_CLICK, channel_traffic, clicks_per_pageview, join_pageviews, product_events,
+    channel_traffic, clicks_per_pageview, join_pageviews, product_events,
     referral_rows, refine_channel, session_landing,
 )
 from readership.sources.tables import load
@@ -112,8 +111,17 @@ def parent_referral_traffic(spark: SparkSession, root: str, lo: dt.date | str =
     return channel_traffic(rows, clicks).orderBy(F.col("date"), F.col("session_channel_4").asc_nulls_first())
 
 
-def element_click_count(pattern: str = PRODUCT_CLICK):
-    return count_matching("interactions", ELEMENT_NAME, pattern)
+def refined_channel_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and refined channel: sessions (agent, session pairs), pageviews and landing URLs.
+
+    Shows how much traffic the newsletter and email campaign tags move out of the
+    tracked channels each day.
+    """
+    rows = landed_pageviews(spark, root).withColumn("session_channel_4", refine_channel())
+    return (rows.groupBy("date", "session_channel_4")
+                .agg(F.count_distinct("agent_id", "session_index").alias("sessions"),
+                     F.count_distinct("pageview_id").alias("pageviews"),
+                     F.count_distinct("first_session_url").alias("landing_urls")))
 
 
 # Reference queries (DuckDB).
@@ -225,5 +233,14 @@ GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
 """
 
 
+REFINED_CHANNEL_SESSIONS_DAILY_SQL = f"""
+WITH {_LANDED_SQL}
+SELECT date, CASE WHEN first_session_url LIKE '%the-morning%' THEN 'The Morning'
+       WHEN first_session_url LIKE '%edit_ufn_%' THEN 'UFN Emails' ELSE session_channel_3 END AS session_channel_4,
+  count(DISTINCT CASE WHEN agent_id IS NOT NULL THEN (agent_id, session_index) END) AS sessions,
+  count(DISTINCT pageview_id) AS pageviews, count(DISTINCT first_session_url) AS landing_urls
+FROM l GROUP BY 1, 2
+"""
+
 REFERRAL_TRAFFIC_SQL = _referral_sql("")
 PARENT_REFERRAL_TRAFFIC_SQL = _referral_sql("AND p.session_channel_2 = 'Parent Site Referral'")
