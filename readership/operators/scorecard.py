@@ -18,7 +18,7 @@ from readership.sources.schemas import KPI_COLUMNS
 # scenario label -> (year offset of the source rows, value column per KPI)
 MONTHLY = {k: k for k in KPI_COLUMNS}
 YEAR_TO_DATE = {
-    "search_review_ctr": "ytd_search_review_ctr", "wau": "ytd_wau", "logged_in_users": "ytd_logged_in",
+    "search_review_ctr": "ytd_search_review_ctr", "wau": "ytd_wau", "logged_in_users": "ytd_logged_in_users",
     "aff_revenue": "ytd_aff_revenue", "epc": "ytd_epc", "net_adds": "ytd_net_adds",
     "readers": "ytd_readers", "pv": "ytd_pv", "sessions": "ytd_sessions",
     "sessions_per_reader": "ytd_sessions_per_reader", "pages_per_session": "ytd_pages_per_session",

@@ -55,6 +55,17 @@ class SchemaMismatchError(RuntimeError):
     """Raised when a source lacks a declared column or stores it with another type."""
 
 
+def schema_mismatches(spark: SparkSession, root: str, tables: tuple[str, ...] = SOURCES) -> list[str]:
+    """Declared columns that are missing or stored with another type (file metadata only)."""
+    out = []
+    for name in tables:
+        found = {f.name: _type_name(f.dataType) for f in load_found(spark, root, name).schema.fields}
+        for f in declared_schema(name).fields:
+            if found.get(f.name) != _type_name(f.dataType):
+                out.append(f"{name}.{f.name}: declared {_type_name(f.dataType)}, found {found.get(f.name)}")
+    return out
+
+
 def schema_report(spark: SparkSession, root: str, tables: tuple[str, ...] = SOURCES) -> DataFrame:
     """Declared against found column types of every source, with NULL counts of found columns."""
     parts = []
@@ -63,11 +74,13 @@ def schema_report(spark: SparkSession, root: str, tables: tuple[str, ...] = SOUR
         declared = {f.name: _type_name(f.dataType) for f in declared_schema(name).fields}
         found = {f.name: _type_name(f.dataType) for f in found_df.schema.fields}
         meta = [(name, c, declared.get(c), found.get(c)) for c in [*declared, *[c for c in found if c not in declared]]]
-        meta_df = spark.createDataFrame(meta, "table_name string, column_name string, declared_type string, found_type string")
-        nulls = found_df.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in found])
-        null_long = nulls.unpivot([], list(found), "column_name", "null_rows") if found else None
-        part = meta_df.join(null_long, "column_name", "left") if null_long is not None else meta_df.withColumn(
-            "null_rows", F.lit(None).cast("bigint"))
+        meta_df = spark.createDataFrame(meta, "table_name string, column_name string, declared_type string, "
+                                              "found_type string")
+        if found:
+            nulls = found_df.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in found])
+            part = meta_df.join(nulls.unpivot([], list(found), "column_name", "null_rows"), "column_name", "left")
+        else:
+            part = meta_df.withColumn("null_rows", F.lit(None).cast("bigint"))
         parts.append(part)
     report = reduce(DataFrame.unionByName, parts)
     matches = F.coalesce(F.col("declared_type") == F.col("found_type"), F.lit(False))
@@ -76,14 +89,15 @@ def schema_report(spark: SparkSession, root: str, tables: tuple[str, ...] = SOUR
 
 
 def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> DataFrame:
-    """The schema report; raises :class:`SchemaMismatchError` when a declared column is wrong."""
-    report = schema_report(spark, root)
+    """The schema report; raises :class:`SchemaMismatchError` first when a declared column is wrong.
+
+    The check reads only file footers, so a bad source stops the run before any data is scanned.
+    """
     if fail:
-        bad = report.where(F.col("declared_type").isNotNull() & ~F.col("matches")).limit(20).collect()
+        bad = schema_mismatches(spark, root)
         if bad:
-            raise SchemaMismatchError("; ".join(f"{r.table_name}.{r.column_name}: declared {r.declared_type}, "
-                                                f"found {r.found_type}" for r in bad))
-    return report
+            raise SchemaMismatchError("; ".join(bad[:20]))
+    return schema_report(spark, root)
 
 
 def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: list | None = None) -> None:

@@ -45,3 +45,17 @@ def test_forecast_recovers_trend_and_season(spark):
     for t in range(36, 42):
         want = 100.0 + 2.0 * (t + 2020 * 12) + 5 * season[t % 12]
         assert abs(out[(2020 + t // 12, t % 12 + 1)] - want) < 1e-6
+
+
+def test_history_with_estimates(spark):
+    root = data_root("odd")
+    keys = ["week_end", "user_type", "session_channel_2", "row_num"]
+    est = {tuple(r[k] for k in keys): r for r in weekly.weekly_active_history_approx(spark, root).collect()}
+    exact = {tuple(r[k] for k in keys): r for r in weekly.weekly_active_history(spark, root).collect()}
+    assert est.keys() == exact.keys()
+    for k, r in exact.items():
+        e = est[k]
+        assert (e.row_start, e.row_end, e.past_90_week_end) == (r.row_start, r.row_end, r.past_90_week_end)
+        assert _within(e.sub_count, r.sub_count) and _within(e.moving_sub_count, r.moving_sub_count)
+        if e.last_wk_sub_count is not None:
+            assert e.last_wk_change == e.sub_count - e.last_wk_sub_count

@@ -1,10 +1,14 @@
 """Stored tables: partition refresh, whole-table replacement and the day-partitioned load."""
 
-import datetime as dt
+import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from readership.plans import content, quality, subscribers
+from readership.plans.quality import SchemaMismatchError, source_schema_check
+from readership.sources.schemas import SOURCES
 from readership.sources.sinks import read_table, refresh_partitions
 from tests.compare import data_root
 from tests.frames import D
@@ -70,3 +74,19 @@ def test_daily_load_reload_is_idempotent(spark, tmp_path):
     twice = sorted(quality.pageview_daily_load(spark, root, store=store).collect(), key=repr)
     assert len(first) == spark.read.parquet(f"{root}/pageviews.parquet").count()
     assert twice == first
+
+
+def test_schema_check_fails_on_a_wrong_type(spark, tmp_path):
+    root = data_root("sf0.001")
+    for name in SOURCES:
+        shutil.copy(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet")
+    ok = source_schema_check(spark, str(tmp_path))
+    assert ok.where("declared_type IS NOT NULL AND NOT matches").count() == 0
+    bad = spark.read.parquet(f"{root}/page_catalog.parquet").withColumn("page_type", F.lit(1))
+    os.remove(tmp_path / "page_catalog.parquet")
+    bad.write.parquet(str(tmp_path / "page_catalog.parquet"))
+    with pytest.raises(SchemaMismatchError):
+        source_schema_check(spark, str(tmp_path))
+    report = source_schema_check(spark, str(tmp_path), fail=False)
+    row = report.where("table_name = 'page_catalog' AND column_name = 'page_type'").first()
+    assert (row.declared_type, row.found_type, row.matches) == ("string", "int", False)
