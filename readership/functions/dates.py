@@ -75,7 +75,18 @@ def year_month(date: str | Column) -> list[Column]:
     return [F.year(c).cast("bigint").alias("year"), F.month(c).cast("bigint").alias("month")]
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts: str | Column) -> Column:
-    """Calendar date of a timestamp in the session zone (UTC for these reports)."""
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_range(ts: str | Column, lo: dt.date, hi: dt.date) -> Column:
+    """Timestamps whose UTC date lies in ``[lo, hi]``, as literal bounds pushed to the scan."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(c)
+    start = dt.datetime.combine(lo, dt.time(), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    return (c >= F.lit(start)) & (c < F.lit(end))

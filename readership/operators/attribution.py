@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readership.functions.dates import utc_date
+from readership.functions.dates import utc_date, utc_day_range
 from readership.functions.text import count_matching, like_rules
 
 PRODUCT_APPS = "%gearlab%"  # source_app pattern of the product site (case-sensitive)
@@ -108,7 +108,7 @@ def channel_traffic(rows: DataFrame, clicks: DataFrame) -> DataFrame:
 def referral_rows(events: DataFrame, pageviews: DataFrame, lo: dt.date | None, hi: dt.date | None,
                   pageview_filter: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Attributed rows and click rows of the product site's events in ``[lo, hi]``."""
-    ev = product_events(events).where(in_days("date", lo, hi))
+    ev = product_events(events.where(utc_day_range("_pt", lo, hi)))
     pv = pageviews.where(in_days("date", lo, hi))
     if pageview_filter is not None:
         pv = pv.where(pageview_filter)
