@@ -55,37 +55,43 @@ class SchemaMismatchError(RuntimeError):
     """Raised when a source lacks a declared column or stores it with another type."""
 
 
-def schema_mismatches(spark: SparkSession, root: str, tables: tuple[str, ...] = SOURCES) -> list[str]:
+def _found(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {name: load_found(spark, root, name) for name in tables}
+
+
+def schema_mismatches(found_tables: dict[str, DataFrame]) -> list[str]:
     """Declared columns that are missing or stored with another type (file metadata only)."""
     out = []
-    for name in tables:
-        found = {f.name: _type_name(f.dataType) for f in load_found(spark, root, name).schema.fields}
+    for name, df in found_tables.items():
+        found = {f.name: _type_name(f.dataType) for f in df.schema.fields}
         for f in declared_schema(name).fields:
             if found.get(f.name) != _type_name(f.dataType):
                 out.append(f"{name}.{f.name}: declared {_type_name(f.dataType)}, found {found.get(f.name)}")
     return out
 
 
-def schema_report(spark: SparkSession, root: str, tables: tuple[str, ...] = SOURCES) -> DataFrame:
-    """Declared against found column types of every source, with NULL counts of found columns."""
+def schema_report(found_tables: dict[str, DataFrame]) -> DataFrame:
+    """Declared against found column types of every source, with NULL counts of found columns.
+
+    Each table is scanned once by a single aggregation whose one row is turned into one
+    report row per column with ``inline``.
+    """
     parts = []
-    for name in tables:
-        found_df = load_found(spark, root, name)
+    for name, found_df in found_tables.items():
         declared = {f.name: _type_name(f.dataType) for f in declared_schema(name).fields}
         found = {f.name: _type_name(f.dataType) for f in found_df.schema.fields}
-        meta = [(name, c, declared.get(c), found.get(c)) for c in [*declared, *[c for c in found if c not in declared]]]
-        meta_df = spark.createDataFrame(meta, "table_name string, column_name string, declared_type string, "
-                                              "found_type string")
-        if found:
-            nulls = found_df.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in found])
-            part = meta_df.join(nulls.unpivot([], list(found), "column_name", "null_rows"), "column_name", "left")
-        else:
-            part = meta_df.withColumn("null_rows", F.lit(None).cast("bigint"))
-        parts.append(part)
+        columns = [*declared, *[c for c in found if c not in declared]]
+        entries = [F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+            F.lit(declared.get(c)).cast("string").alias("declared_type"),
+            F.lit(found.get(c)).cast("string").alias("found_type"),
+            (F.count_if(F.col(f"`{c}`").isNull()) if c in found else F.lit(None)).cast("bigint").alias("null_rows"),
+        ) for c in columns]
+        parts.append(found_df.select(F.inline(F.array(*entries))))
     report = reduce(DataFrame.unionByName, parts)
     matches = F.coalesce(F.col("declared_type") == F.col("found_type"), F.lit(False))
     return report.select("table_name", "column_name", "declared_type", "found_type", matches.alias("matches"),
-                         F.col("null_rows").cast("bigint").alias("null_rows"))
+                         "null_rows")
 
 
 def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> DataFrame:
@@ -93,11 +99,12 @@ def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> Da
 
     The check reads only file footers, so a bad source stops the run before any data is scanned.
     """
+    found = _found(spark, root, SOURCES)
     if fail:
-        bad = schema_mismatches(spark, root)
+        bad = schema_mismatches(found)
         if bad:
             raise SchemaMismatchError("; ".join(bad[:20]))
-    return schema_report(spark, root)
+    return schema_report(found)
 
 
 def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: list | None = None) -> None:

@@ -21,7 +21,7 @@ from readership.operators.scorecard import (
 )
 from readership.plans.monthly import CalendarGapError
 from readership.plans.weekly import AS_OF
-from readership.session import store_path
+from readership.session import shared_dir, store_path
 from readership.sources.sinks import replace_partitioned
 from readership.sources.tables import load
 
@@ -109,8 +109,10 @@ def kpi_forecast_model(spark: SparkSession, root: str, as_of: dt.date | str = AS
     from readership.operators.forecast import fit_trend_season, forecast_months, to_long, to_wide
     from readership.sources.schemas import KPI_COLUMNS
     as_of = as_date(as_of)
+    shared_dir(spark)
     wide = kpi_frames(spark, root, as_date(first), as_of.replace(day=1))
-    monthly = wide.select("year", "month", *KPI_COLUMNS)
+    # one row per month, read several times by the fit: materialise it once
+    monthly = wide.select("year", "month", *KPI_COLUMNS).checkpoint(eager=True)
     return to_wide(forecast_months(fit_trend_season(to_long(monthly)), horizon))
 
 
