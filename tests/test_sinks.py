@@ -90,3 +90,32 @@ def test_schema_check_fails_on_a_wrong_type(spark, tmp_path):
     report = source_schema_check(spark, str(tmp_path), fail=False)
     row = report.where("table_name = 'page_catalog' AND column_name = 'page_type'").first()
     assert (row.declared_type, row.found_type, row.matches) == ("string", "int", False)
+
+
+def test_refresh_is_safe_to_rerun_after_a_stop(spark, tmp_path):
+    root = data_root("odd")
+    hist, trends = str(tmp_path / "h"), str(tmp_path / "t")
+    # a run that stopped after its first write: only the history partition is stored
+    subscribers.store_history(spark, root, D(2022, 12, 26), store=hist)
+    out = subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 26), history_store=hist, trends_store=trends)
+    first = sorted(out.collect())
+    again = sorted(subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 26), history_store=hist,
+                                                         trends_store=trends).collect())
+    subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 19), history_store=hist, trends_store=trends)
+    stored = read_table(spark, trends, subscribers.TRENDS_DDL)
+    assert first and first == again
+    week = stored.where(F.col("week_end") == F.lit(D(2022, 12, 25))).select(*subscribers.TRENDS_COLUMNS)
+    assert sorted(week.collect()) == first
+    assert {r[0] for r in stored.select("week_end").distinct().collect()} == {D(2022, 12, 18), D(2022, 12, 25)}
+
+
+def test_trends_backfill_resumes(spark, tmp_path):
+    root = data_root("odd")
+    hist, trends = str(tmp_path / "h"), str(tmp_path / "t")
+    subscribers.subscriber_trends_backfill(spark, root, D(2022, 12, 12), D(2022, 12, 19), history_store=hist,
+                                           trends_store=trends)
+    full = subscribers.subscriber_trends_backfill(spark, root, D(2022, 12, 12), D(2022, 12, 26), history_store=hist,
+                                                  trends_store=trends)
+    single = subscribers.trends_from_history(subscribers.history_rows(spark, root, D(2022, 12, 26)), D(2022, 12, 26))
+    assert sorted(full.where(F.col("week_end") == F.lit(D(2022, 12, 25))).collect()) == sorted(single.collect())
+    assert full.select("week_end").distinct().count() == 3
