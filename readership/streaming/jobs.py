@@ -9,6 +9,8 @@ the result table can be read at any time with :func:`read_result`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,26 @@ from readership.operators.attribution import (
 from readership.operators.audience import DEFAULT_RSD, active_users
 from readership.operators.entitlements import PRODUCT, classify_entitlements
 from readership.plans.weekly import SERIES, TOTAL_LABELS
-from readership.session import shared_dir
 from readership.sources.schemas import declared_schema
 from readership.sources.sinks import read_table
-from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, merge_keys, run_available
+from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, run_available
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value) -> Iterator[None]:
+    """Set a session setting for the duration of a block (no change when ``value`` is None)."""
+    if value is None:
+        yield
+        return
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
 
 
 def _paths(store: str, name: str) -> tuple[str, str, str]:
@@ -87,20 +105,25 @@ def product_clicks_stream(spark: SparkSession, source: str, store: str, files_pe
 
 # -- weekly active users per channel (estimated, native streaming state) ------------------
 
-WEEKLY_ACTIVE_DDL = "week_end date, session_channel_2 string, is_total boolean, users bigint"
+WEEKLY_CHANGES_DDL = "week_end date, session_channel_2 string, is_total boolean, users bigint, _batch long"
 
 
 def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
-                         rsd: float = DEFAULT_RSD) -> DataFrame:
+                         rsd: float = DEFAULT_RSD, state_partitions: int | None = None) -> DataFrame:
     """Estimated distinct users per week and channel plus an 'All Channels' total.
 
     The counts are a streaming aggregation: each (week, channel) keeps a HyperLogLog++
     sketch in the state store, so a late row of any earlier week updates its sketch (no
-    watermark, nothing is dropped). Updated rows are merged into the stored table by
-    replacing the partitions of the weeks they belong to.
+    watermark, nothing is dropped) and each batch costs in proportion to its own rows.
+    Each batch's updated estimates are appended as that batch's partition of a change log
+    (rewritten whole if the batch is replayed); the current value of a key is its estimate
+    from the latest batch, see :func:`read_weekly_active`.
+
+    ``state_partitions`` sets the number of state-store partitions when the checkpoint is
+    first created (Spark then keeps it for the life of the checkpoint); by default the
+    session's ``spark.sql.shuffle.partitions`` is used.
     """
-    _, result, ckpt = _paths(store, "weekly_active")
-    shared_dir(spark)
+    changes, _, ckpt = _paths(store, "weekly_active")
     rows = file_stream(spark, source, declared_schema("pageviews"), files_per_batch).select(
         week_end("date").alias("week_end"), "session_channel_2", "user_id")
     both = rows.select("week_end", "user_id", F.explode(F.array(
@@ -109,30 +132,24 @@ def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per
     counts = (both.groupBy("week_end", F.col("g.channel").alias("session_channel_2"), F.col("g.is_total").alias("is_total"))
                   .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()
-        try:
-            fresh = updated.select("week_end", "session_channel_2", "is_total", "users")
-            weeks = [r[0] for r in fresh.select("week_end").distinct().collect() if r[0] is not None]
-            if not weeks:
-                return
-            stored = read_table(spark, result, WEEKLY_ACTIVE_DDL + ", _month date")
-            if stored is not None:
-                # keys of the touched weeks that this batch did not update keep their counts
-                kept = (stored.where(F.col("week_end").isin(weeks)).drop("_month")
-                              .join(fresh.select("week_end", "session_channel_2", "is_total"),
-                                    [stored.week_end == fresh.week_end,
-                                     stored.session_channel_2.eqNullSafe(fresh.session_channel_2),
-                                     stored.is_total == fresh.is_total], "left_anti"))
-                fresh = fresh.unionByName(kept)
-            merge_keys(spark, fresh, result, "week_end", weeks)
-        finally:
-            updated.unpersist()
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(merge)
-                   .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_result(spark, store, "weekly_active", ["week_end", "session_channel_2", "users"], WEEKLY_ACTIVE_DDL)
+    def append(updated: DataFrame, batch_id: int) -> None:
+        land_batch(updated.select("week_end", "session_channel_2", "is_total", "users"), changes, batch_id)
+
+    with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions):
+        query = (counts.writeStream.outputMode("update").foreachBatch(append)
+                       .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        query.awaitTermination()
+    return read_weekly_active(spark, store)
+
+
+def read_weekly_active(spark: SparkSession, store: str) -> DataFrame:
+    """Current estimates: for each key, the value written by the latest batch that updated it."""
+    log = read_table(spark, _paths(store, "weekly_active")[0], WEEKLY_CHANGES_DDL)
+    if log is None:
+        return spark.createDataFrame([], "week_end date, session_channel_2 string, users bigint")
+    latest = (log.groupBy("week_end", "session_channel_2", "is_total")
+                 .agg(F.max_by("users", BATCH).alias("users")))
+    return latest.select("week_end", "session_channel_2", "users")
 
 
 # -- referral traffic by refined channel (exact) ----------------------------------------
