@@ -1,16 +1,20 @@
 """Streaming jobs that keep reports current as files arrive.
 
 Each job reads a folder of Parquet files as a stream (one or more files per micro-batch),
-keeps its progress in a checkpoint folder and stores its result table under ``store``.
-Running a job again with the same folders resumes after the last committed batch, and
-the result table can be read at any time with :func:`read_result`.
+keeps its progress in a checkpoint folder and stores its output under ``store``. Running
+a job again with the same folders resumes after the last committed batch.
+
+* Daily pageviews, daily product clicks and weekly active users are stateful streaming
+  aggregations (deduplication state or sketches) written as change logs
+  (:mod:`readership.streaming.changelog`).
+* The referral report and the weekly subscriber counts depend on rows of other days or
+  weeks, so they land each batch and recount what it affected
+  (:mod:`readership.streaming.recount`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +28,10 @@ from readership.operators.entitlements import PRODUCT, classify_entitlements
 from readership.plans.weekly import SERIES, TOTAL_LABELS
 from readership.sources.schemas import declared_schema
 from readership.sources.sinks import read_table
+from readership.streaming.changelog import read_latest, run_update_log
 from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, run_available
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value) -> Iterator[None]:
-    """Set a session setting for the duration of a block (no change when ``value`` is None)."""
-    if value is None:
-        yield
-        return
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def _paths(store: str, name: str) -> tuple[str, str, str]:
     return f"{store}/{name}/landed", f"{store}/{name}/result", f"{store}/{name}/_checkpoint"
 
@@ -59,55 +47,68 @@ def _in(col: str, values: list):
     return F.col(col).isin(values)
 
 
-# -- daily pageviews per channel (exact) ----------------------------------------------
+# -- daily pageviews per channel (exact, native streaming state) ----------------------------
 
 DAILY_PAGEVIEWS_DDL = "date date, session_channel_2 string, pageviews bigint, row_count bigint"
+MEASURE_DDL = "measure string, value bigint"
 
 
-def daily_pageviews_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1) -> DataFrame:
-    """Distinct pageviews and rows per day and channel, kept current from a pageview file stream."""
-    land, result, ckpt = _paths(store, "daily_pageviews")
+def _measures(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """One column per measure from (keys, measure, value) rows; a missing measure is 0."""
+    return df.groupBy(*keys).agg(*[
+        F.coalesce(F.max(F.when(F.col("measure") == F.lit(n), F.col("value"))), F.lit(0)).cast("bigint").alias(n)
+        for n in names])
 
-    def recount(landed: DataFrame, days: list, _all: DataFrame) -> DataFrame:
-        return (landed.groupBy("date", "session_channel_2")
-                      .agg(F.count_distinct("pageview_id").alias("pageviews"), F.count(F.lit(1)).alias("row_count")))
 
-    sink = RecountSink(land, result, "date", lambda b, _: b.select("date", "session_channel_2", "pageview_id"), recount)
-    run_available(file_stream(spark, source, declared_schema("pageviews"), files_per_batch), sink, ckpt)
-    return read_result(spark, store, "daily_pageviews", ["date", "session_channel_2", "pageviews", "row_count"],
-                       DAILY_PAGEVIEWS_DDL)
+def daily_pageviews_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
+                           state_partitions: int | None = None) -> DataFrame:
+    """Distinct pageviews and rows per day and channel, kept current from a pageview file stream.
 
-
-# -- daily outbound product clicks (exact) ----------------------------------------------
+    One streaming query aggregates two branches of the same input: every row (row count)
+    and the rows left after dropping repeated (day, channel, pageview) keys (distinct
+    pageviews). Without a watermark no late row is dropped; the deduplication state holds
+    the keys already seen.
+    """
+    changes, _, ckpt = _paths(store, "daily_pageviews")
+    rows = file_stream(spark, source, declared_schema("pageviews"), files_per_batch).select(
+        "date", "session_channel_2", "pageview_id")
+    first_seen = rows.dropDuplicates(["date", "session_channel_2", "pageview_id"]).select(
+        "date", "session_channel_2", F.lit("pageviews").alias("measure"))
+    every = rows.select("date", "session_channel_2", F.lit("row_count").alias("measure"))
+    totals = (first_seen.unionByName(every).groupBy("date", "session_channel_2", "measure")
+                        .agg(F.count(F.lit(1)).alias("value")))
+    run_update_log(totals, changes, ckpt, state_partitions)
+    latest = read_latest(spark, changes, f"date date, session_channel_2 string, {MEASURE_DDL}",
+                         ["date", "session_channel_2", "measure"], ["value"])
+    if latest is None:
+        return spark.createDataFrame([], DAILY_PAGEVIEWS_DDL)
+    return _measures(latest, ["date", "session_channel_2"], ["pageviews", "row_count"])
+
+
+# -- daily outbound product clicks (exact, native streaming state) -------------------------
 
 PRODUCT_CLICKS_DDL = "date date, product_clicks bigint, pageviews_with_clicks bigint"
 
 
-def product_clicks_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1) -> DataFrame:
+def product_clicks_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
+                          state_partitions: int | None = None) -> DataFrame:
     """Outbound product clicks and pageviews with clicks per day, from a tracker-event file stream."""
-    land, result, ckpt = _paths(store, "product_clicks")
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        ev = product_events(batch)
-        return (ev.select("date", "pageview_id", click_counts(ev).alias("n"))
-                  .groupBy("date", "pageview_id").agg(F.sum("n").alias("n")))
-
-    def recount(landed: DataFrame, days: list, _all: DataFrame) -> DataFrame:
-        return (landed.groupBy("date")
-                      .agg(F.sum("n").cast("bigint").alias("product_clicks"),
-                           F.count_distinct(F.when(F.col("n") > 0, F.col("pageview_id"))).alias("pageviews_with_clicks")))
-
-    sink = RecountSink(land, result, "date", prepare, recount)
-    run_available(file_stream(spark, source, declared_schema("page_events"), files_per_batch), sink, ckpt)
-    return read_result(spark, store, "product_clicks", ["date", "product_clicks", "pageviews_with_clicks"],
-                       PRODUCT_CLICKS_DDL)
+    changes, _, ckpt = _paths(store, "product_clicks")
+    ev = product_events(file_stream(spark, source, declared_schema("page_events"), files_per_batch))
+    counted = ev.select("date", "pageview_id", click_counts(ev).alias("n"))
+    clicks = counted.select("date", F.lit("product_clicks").alias("measure"), F.col("n").alias("v"))
+    clicked = (counted.where(F.col("n") > 0).dropDuplicates(["date", "pageview_id"])
+                      .select("date", F.lit("pageviews_with_clicks").alias("measure"), F.lit(1).cast("bigint").alias("v")))
+    totals = clicks.unionByName(clicked).groupBy("date", "measure").agg(F.sum("v").cast("bigint").alias("value"))
+    run_update_log(totals, changes, ckpt, state_partitions)
+    latest = read_latest(spark, changes, f"date date, {MEASURE_DDL}", ["date", "measure"], ["value"])
+    if latest is None:
+        return spark.createDataFrame([], PRODUCT_CLICKS_DDL)
+    return _measures(latest, ["date"], ["product_clicks", "pageviews_with_clicks"])
 
 
 # -- weekly active users per channel (estimated, native streaming state) ------------------
 
-WEEKLY_CHANGES_DDL = "week_end date, session_channel_2 string, is_total boolean, users bigint, _batch long"
-
-
 def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
                          rsd: float = DEFAULT_RSD, state_partitions: int | None = None) -> DataFrame:
     """Estimated distinct users per week and channel plus an 'All Channels' total.
@@ -132,23 +133,18 @@ def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per
     counts = (both.groupBy("week_end", F.col("g.channel").alias("session_channel_2"), F.col("g.is_total").alias("is_total"))
                   .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
-    def append(updated: DataFrame, batch_id: int) -> None:
-        land_batch(updated.select("week_end", "session_channel_2", "is_total", "users"), changes, batch_id)
-
-    with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions):
-        query = (counts.writeStream.outputMode("update").foreachBatch(append)
-                       .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-        query.awaitTermination()
+    run_update_log(counts.select("week_end", "session_channel_2", "is_total", "users"), changes, ckpt,
+                   state_partitions)
     return read_weekly_active(spark, store)
 
 
 def read_weekly_active(spark: SparkSession, store: str) -> DataFrame:
     """Current estimates: for each key, the value written by the latest batch that updated it."""
-    log = read_table(spark, _paths(store, "weekly_active")[0], WEEKLY_CHANGES_DDL)
-    if log is None:
+    latest = read_latest(spark, _paths(store, "weekly_active")[0],
+                         "week_end date, session_channel_2 string, is_total boolean, users bigint",
+                         ["week_end", "session_channel_2", "is_total"], ["users"])
+    if latest is None:
         return spark.createDataFrame([], "week_end date, session_channel_2 string, users bigint")
-    latest = (log.groupBy("week_end", "session_channel_2", "is_total")
-                 .agg(F.max_by("users", BATCH).alias("users")))
     return latest.select("week_end", "session_channel_2", "users")
 
 
