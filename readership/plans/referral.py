@@ -26,6 +26,7 @@ def landed_pageviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every product-site pageview with its session's landing pageview id and landing URL."""
     return landed_pageviews(spark, root).select(
         "date", "pageview_id", "agent_id", "session_channel_3", "session_index", "agent_day_session_pageview_index",
         "first_session_pv", "first_session_url")
@@ -39,6 +40,7 @@ def landing_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_clicks_per_pageview(spark: SparkSession, root: str) -> DataFrame:
+    """Outbound product clicks per day and pageview, from the nested interaction lists."""
     return clicks_per_pageview(product_events(load(spark, root, "page_events")))
 
 

@@ -37,6 +37,7 @@ def _paths(store: str, name: str) -> tuple[str, str, str]:
 
 
 def read_result(spark: SparkSession, store: str, name: str, columns: list[str], ddl: str) -> DataFrame:
+    """The result table of a land-and-recount job, or an empty frame before its first batch."""
     result = read_table(spark, _paths(store, name)[1], ddl + ", _month date")
     if result is None:
         return spark.createDataFrame([], ddl)
