@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from readership.operators.forecast import fit_trend_season, forecast_months
 from readership.plans import monthly, subscribers, weekly

@@ -1,6 +1,5 @@
 """Streaming jobs: the final state equals the batch report, and a restart does not double count."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
