@@ -2,7 +2,6 @@
 
 import math
 
-
 from readership.operators.forecast import fit_trend_season, forecast_months
 from readership.plans import monthly, subscribers, weekly
 from tests.compare import data_root

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from readership.plans import referral as batch_referral
+from readership.plans import subscribers
 from readership.sources.tables import load
 from readership.streaming import jobs
 from tests.compare import data_root
@@ -71,3 +72,19 @@ def test_weekly_active_stream_within_error(spark, tmp_path):
                   base.groupBy("w").agg(F.count_distinct("user_id").alias("n")).collect()})
     assert set(out) == set(exact)
     assert all(abs(out[k] - v) <= max(2, 0.04 * v) for k, v in exact.items())
+
+
+def test_subscriber_upsert_resumes_without_double_counting(spark, tmp_path):
+    root = data_root("odd")
+    ent = load(spark, root, "entitlements")
+    loads = [ent.where(F.col("ingest_date") < F.lit(D(2022, 1, 1))),
+             ent.where((F.col("ingest_date") >= F.lit(D(2022, 1, 1))) & (F.col("ingest_date") < F.lit(D(2022, 7, 1)))),
+             ent.where(F.col("ingest_date") >= F.lit(D(2022, 7, 1)))]
+    src, store = str(tmp_path / "src"), str(tmp_path / "store")
+    pageviews = load(spark, root, "pageviews")
+    _write_files(loads[:2], src)
+    jobs.subscriber_weekly_upsert(spark, src, pageviews, store)
+    _write_files(loads, src)
+    out = jobs.subscriber_weekly_upsert(spark, src, pageviews, store)
+    want = subscribers.subscriber_weekly_active(spark, root)
+    assert sorted(out.collect(), key=repr) == sorted(want.collect(), key=repr)
