@@ -59,8 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 def store_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of the stored table ``name`` built from the sources under ``root``.
 
-    Tables built from different source folders never share a location, so a resumed
-    backfill only sees partitions it wrote from the same inputs.
+    Tables built from different source folders, or by different library versions, never
+    share a location, so a resumed backfill only sees partitions written from the same
+    inputs by the same code.
     """
+    from readership import __version__
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/readership-store/{tag}/{name}"
+    return f"{shared_dir(spark)}/readership-store/v{__version__}/{tag}/{name}"
