@@ -164,10 +164,10 @@ def referral_traffic_stream(spark: SparkSession, source: str, pageviews: DataFra
                             files_per_batch: int = 1) -> DataFrame:
     """The refined-channel report kept current from a tracker-event file stream.
 
-    ``pageviews`` is the static channel table. Joined rows and click rows are landed per
-    day. A batch affects the days of its own rows, every day holding a row of a session
-    it touched (the session's landing row may change) and every day holding a pageview
-    whose clicks it adds; only those days are recounted.
+    ``pageviews`` is the static channel table. Each micro-batch lands its joined rows and
+    its click rows under its batch id. A batch affects the days of its own rows, every day
+    holding a row of a session it touched (the session's landing row may change) and every
+    day holding a pageview whose clicks it adds; only those days are recounted.
     """
     land, result, ckpt = _paths(store, "referral_traffic")
     clicks_land = f"{store}/referral_traffic/clicks"
