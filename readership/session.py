@@ -39,8 +39,9 @@ def build_session(master: str | None = None, app: str = "readership", **conf: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
-    It is read from ``spark.checkpoint.dir``. When the session has none (a local run),
-    a fresh folder is made and set as the checkpoint folder of this session.
+    It is read from ``spark.checkpoint.dir``. When a local session has none, a fresh
+    folder is made and set as the checkpoint folder of this session; a cluster session
+    without one is an error, since executors cannot share a folder of the driver machine.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
@@ -49,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="readership-")
     log.warning("spark.checkpoint.dir is unset; using %s for this local session", path)
     sc.setCheckpointDir(path)
