@@ -114,14 +114,14 @@ def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: li
     a day's files, or all files, leaves the same table; late rows land in their own day.
     The input arrives mostly in date order, so each scan task writes to few day
     partitions and a large day is still written by many tasks in parallel (no shuffle).
-    An input smaller than one scan task per core (a few small files) is first spread by
-    day over the cores, so the day partitions are not all written by one task.
+    An input of fewer files than cores (a few small files) is first spread by day over
+    the cores, so the day partitions are not all written by one task.
     """
     df = spark.read.schema(declared_schema("pageviews")).parquet(source)
     if days is not None:
         df = df.where(F.col("date").isin(days))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         df = df.repartition(cores, "date")
     refresh_partitions(df, store, "date")
 
