@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readership.functions.arith import ratio
 from readership.functions.dates import as_date
 from readership.operators.attribution import (
     channel_traffic, clicks_per_pageview, join_pageviews, product_events,
@@ -44,14 +45,13 @@ def product_clicks_per_pageview(spark: SparkSession, root: str) -> DataFrame:
     return clicks_per_pageview(product_events(load(spark, root, "page_events")))
 
 
-def landing_url_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions, pageviews and product clicks brought by each landing URL (NULL its own group).
+def landing_summary(rows: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Sessions, pageviews and product clicks per landing URL of landed rows (NULL its own group).
 
     Both parts are grouped on (url is NULL, url with NULL as '') so they can be joined on
-    plain keys; the click part first reduces rows to distinct (url, date, pageview).
+    plain keys; the click part first reduces rows to distinct (url, date, pageview), so a
+    pageview's clicks count once per landing URL however often its rows repeat.
     """
-    events = product_events(load(spark, root, "page_events"))
-    rows = session_landing(join_pageviews(events, load(spark, root, "pageviews")))
     key = [F.col("first_session_url").isNull().alias("__null"),
            F.coalesce(F.col("first_session_url"), F.lit("")).alias("__url")]
     keyed = rows.select(*key, "first_session_url", "agent_id", "session_index", "date", "pageview_id")
@@ -59,14 +59,35 @@ def landing_url_clicks(spark: SparkSession, root: str) -> DataFrame:
                    .agg(F.first("first_session_url").alias("first_session_url"),
                         F.count_distinct("agent_id", "session_index").alias("sessions"),
                         F.count_distinct("pageview_id").alias("pageviews")))
-    clicks = (keyed.select("__null", "__url", "date", "pageview_id").distinct()
-                   .join(clicks_per_pageview(events), ["date", "pageview_id"], "inner")
-                   .groupBy("__null", "__url").agg(F.sum("num_pclicks").alias("__clicks")))
-    return (counts.join(clicks, ["__null", "__url"], "left")
+    clicked = (keyed.select("__null", "__url", "date", "pageview_id").distinct()
+                    .join(clicks, ["date", "pageview_id"], "inner")
+                    .groupBy("__null", "__url").agg(F.sum("num_pclicks").alias("__clicks")))
+    return (counts.join(clicked, ["__null", "__url"], "left")
                   .select("first_session_url", "sessions", "pageviews",
                           F.coalesce(F.col("__clicks"), F.lit(0)).cast("bigint").alias("product_clicks")))
 
 
+def landing_url_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, pageviews and outbound product clicks brought by each landing URL, over all events."""
+    events = product_events(load(spark, root, "page_events"))
+    rows = session_landing(join_pageviews(events, load(spark, root, "pageviews")))
+    return landing_summary(rows, clicks_per_pageview(events))
+
+
+def landing_page_engagement(spark: SparkSession, root: str, lo: dt.date | str = REFERRAL_LO,
+                            hi: dt.date | str = REFERRAL_HI) -> DataFrame:
+    """Per landing URL in ``[lo, hi]``: sessions, pageviews, product clicks and per-session rates.
+
+    Sessions and landing rows are taken among the window's joined rows, as in the
+    referral report; clicks are those of the window's events.
+    """
+    rows, clicks = referral_rows(load(spark, root, "page_events"), load(spark, root, "pageviews"),
+                                 as_date(lo), as_date(hi))
+    out = landing_summary(rows, clicks)
+    return out.select("*", ratio("pageviews", "sessions").alias("pages_per_session"),
+                      ratio("product_clicks", "sessions").alias("clicks_per_session"))
+
+
 def interaction_element_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per day and element name: interactions and distinct pageviews having one."""
     ev = product_events(load(spark, root, "page_events"))
@@ -244,5 +265,31 @@ SELECT date, CASE WHEN first_session_url LIKE '%the-morning%' THEN 'The Morning'
 FROM l GROUP BY 1, 2
 """
 
+LANDING_PAGE_ENGAGEMENT_SQL = f"""
+WITH ev AS (
+  SELECT * FROM ({_EVENTS_SQL}) WHERE date BETWEEN DATE '2022-11-24' AND DATE '2022-11-28'),
+j AS (
+  SELECT e.date, e.pageview_id, e.agent_id, e.url_raw, p.session_index, p.agent_day_session_pageview_index
+  FROM ev e JOIN pageviews p ON p.date = e.date AND p.pageview_id = e.pageview_id
+  WHERE p.date BETWEEN DATE '2022-11-24' AND DATE '2022-11-28'),
+l AS (
+  SELECT *, first_value(url_raw) OVER (PARTITION BY agent_id, session_index
+      ORDER BY agent_day_session_pageview_index, date, pageview_id, url_raw NULLS LAST
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_session_url
+  FROM j),
+c AS ({_CLICKS_SQL}),
+a AS (
+  SELECT first_session_url, count(DISTINCT CASE WHEN agent_id IS NOT NULL THEN (agent_id, session_index) END)
+    AS sessions, count(DISTINCT pageview_id) AS pageviews FROM l GROUP BY 1),
+k AS (
+  SELECT d.first_session_url, sum(c.num_pclicks) AS clicks
+  FROM (SELECT DISTINCT first_session_url, date, pageview_id FROM l) d
+  JOIN c ON c.date = d.date AND c.pageview_id = d.pageview_id GROUP BY 1)
+SELECT a.first_session_url, a.sessions, a.pageviews, CAST(coalesce(k.clicks, 0) AS BIGINT) AS product_clicks,
+  CAST(a.pageviews AS DOUBLE) / nullif(a.sessions, 0) AS pages_per_session,
+  CAST(coalesce(k.clicks, 0) AS DOUBLE) / nullif(a.sessions, 0) AS clicks_per_session
+FROM a LEFT JOIN k ON k.first_session_url IS NOT DISTINCT FROM a.first_session_url
+"""
+
 REFERRAL_TRAFFIC_SQL = _referral_sql("")
 PARENT_REFERRAL_TRAFFIC_SQL = _referral_sql("AND p.session_channel_2 = 'Parent Site Referral'")
