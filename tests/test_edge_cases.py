@@ -156,3 +156,17 @@ def test_scorecard_stops_on_calendar_gap(spark, tmp_path):
     })
     with pytest.raises(CalendarGapError):
         scorecard.scorecard(spark, root, D(2022, 12, 26))
+
+
+def test_event_days_are_utc_whatever_the_session_zone(spark):
+    from readership.plans import referral
+    from tests.compare import assert_same, data_root, duck
+    root = data_root("odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(referral.referral_traffic(spark, root), duck(root), referral.REFERRAL_TRAFFIC_SQL)
+        assert_same(referral.product_clicks_per_pageview(spark, root), duck(root),
+                    referral.PRODUCT_CLICKS_PER_PAGEVIEW_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
