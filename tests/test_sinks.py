@@ -119,3 +119,17 @@ def test_trends_backfill_resumes(spark, tmp_path):
     single = subscribers.trends_from_history(subscribers.history_rows(spark, root, D(2022, 12, 26)), D(2022, 12, 26))
     assert sorted(full.where(F.col("week_end") == F.lit(D(2022, 12, 25))).collect()) == sorted(single.collect())
     assert full.select("week_end").distinct().count() == 3
+
+
+def test_history_on_another_weekday_writes_nothing(spark, tmp_path):
+    store = str(tmp_path / "history")
+    out = subscribers.subscriber_history(spark, data_root("odd"), D(2022, 12, 27), store=store)
+    assert out.count() == 0 and read_table(spark, store) is None
+
+
+def test_rejects_are_stored_as_quarantine(spark, tmp_path):
+    store = str(tmp_path / "rejects")
+    out = sorted(subscribers.entitlement_rejects(spark, data_root("odd"), store=store).collect(), key=repr)
+    stored = sorted(spark.read.parquet(store).collect(), key=repr)
+    assert out and out == stored
+    assert {r.reason for r in out} <= {"group without product", "unknown category"}
