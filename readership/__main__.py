@@ -30,6 +30,26 @@ def reports() -> dict:
     return out
 
 
+def typed_params(fn, pairs: list[str]) -> dict:
+    """``name=value`` pairs converted to the type of each parameter's default."""
+    defaults = {k: v.default for k, v in inspect.signature(fn).parameters.items()}
+    out = {}
+    for pair in pairs:
+        name, value = pair.split("=", 1)
+        if name not in defaults:
+            raise SystemExit(f"unknown parameter {name!r}")
+        default = defaults[name]
+        if isinstance(default, bool):
+            out[name] = value.strip().lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            out[name] = int(value)
+        elif isinstance(default, float):
+            out[name] = float(value)
+        else:
+            out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="readership")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in table:
         parser.error(f"unknown report {args.report!r}; see 'list'")
-    params = dict(p.split("=", 1) for p in args.param)
+    params = typed_params(table[args.report], args.param)
     spark = build_session(args.master)
     table[args.report](spark, args.root, **params).write.mode("overwrite").parquet(args.out)
     return 0
