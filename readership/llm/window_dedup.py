@@ -7,7 +7,7 @@ is never below the true count. The second pass keeps only windows whose anchor i
 to repeat and groups those exactly, so nothing that repeats is lost.
 
 The merged sketch is sent to all executors as one bit per cell (repeated or not), so its size
-is ``ROWS`` times ``CELLS`` bits however large the corpus is. More anchors than cells only
+is ``SKETCH_ROWS`` times ``sketch.CELLS`` bits however large the corpus is. More anchors than cells only
 let more windows through to the exact pass.
 
 Rules: words are runs without ASCII white space and are compared unchanged. Every copy of a
@@ -18,11 +18,9 @@ empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +28,11 @@ from pyspark.sql import functions as F
 
 from readership.llm.anchors import Runs, blocks, find_runs
 from readership.llm.rows import encoded, slices, table, text_of
+from readership.llm.sketch import count_anchors, repeated
 
 WINDOW = 35
 GRAM = 10
-ROWS = 2
-CELLS = 1 << 27
-_CHUNK = 1 << 20
+SKETCH_ROWS = 2
 
 
 def _word_runs(documents: list[bytes], window: int) -> Iterator[tuple[list, np.ndarray, Runs]]:
@@ -46,44 +43,14 @@ def _word_runs(documents: list[bytes], window: int) -> Iterator[tuple[list, np.n
         yield block, ends, find_runs(np.concatenate([words[s][start:end] for s, start, end in block]), ends, window, min(GRAM, window))
 
 
-def _cells(anchors: np.ndarray) -> np.ndarray:
-    """The cell of each anchor in every row of the sketch."""
-    return np.stack([(anchors >> np.uint64(32 * row)) % np.uint64(CELLS) + np.uint64(row * CELLS) for row in range(ROWS)]).astype(np.int64)
-
-
-def repeated_cells(docs: DataFrame, window: int) -> bytes:
-    """The merged sketch as bits: which cells counted more than one anchor."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            anchors = [runs.anchor for _, _, runs in _word_runs(encoded(batch), window)]
-            if anchors:
-                cells, n = np.unique(_cells(np.concatenate(anchors)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
-
-    def bits(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        held = np.zeros(_CHUNK, dtype=bool)
-        held[pdf.cell % _CHUNK] = True
-        return pd.DataFrame({"chunk": [key[0]], "bits": [np.packbits(held, bitorder="little").tobytes()]})
-
-    cells = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    chunks = cells.groupBy(F.expr(f"cell div {_CHUNK}").alias("chunk")).applyInPandas(bits, "chunk bigint, bits binary")
-    sketch = np.zeros(ROWS * CELLS // 8, dtype=np.uint8)
-    for row in chunks.toLocalIterator():
-        sketch[row.chunk * _CHUNK // 8:(row.chunk + 1) * _CHUNK // 8] = np.frombuffer(row.bits, dtype=np.uint8)
-    return sketch.tobytes()
-
-
 def _maybe_repeated(docs: DataFrame, sketch: bytes, window: int) -> DataFrame:
     """Runs whose anchor is estimated to repeat, with a hash of each of their windows."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.frombuffer(shared.value, dtype=np.uint8)
         for batch in slices(batches):
             for block, ends, runs in _word_runs(encoded(batch), window):
-                cells = _cells(runs.anchor)
-                some = (held[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all(axis=0)
+                some = repeated(shared.value, runs.anchor)
                 first, count = runs.first[some], runs.count[some]
                 part = np.searchsorted(ends, first, "right")
                 sequence, start, end = np.array(block).T[:, part]
@@ -102,11 +69,11 @@ def _maybe_repeated(docs: DataFrame, sketch: bytes, window: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Where repeated windows start: ``id``, ``print`` (of the text) and ``starts`` per document."""
     docs = docs.select(F.col(id).alias("id"), F.xxhash64(text_of(text)).alias("print"), text_of(text).alias("text"))
-    runs = _maybe_repeated(docs, repeated_cells(docs, window), window)
+    runs = _maybe_repeated(docs, count_anchors(docs, lambda documents: _word_runs(documents, window), SKETCH_ROWS), window)
     kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.any_value("windows").alias("windows"))
     each = kinds.select("anchor", "content", "n", F.posexplode("windows").alias("at", "window"))
-    repeated = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window")
-    marks = each.join(repeated, ["anchor", "window"]).groupBy("anchor", "content").agg(F.collect_list("at").alias("at"))
+    often = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window")
+    marks = each.join(often, ["anchor", "window"]).groupBy("anchor", "content").agg(F.collect_list("at").alias("at"))
     found = runs.drop("windows").join(marks, ["anchor", "content"])
     starts = F.flatten(F.collect_list(F.transform("at", lambda x: x + F.col("first"))))
     return found.groupBy("id", "print").agg(starts.alias("starts"))
