@@ -13,6 +13,7 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 #: Items handled at once; longer sequences are cut into overlapping blocks.
 BLOCK = 1 << 18
@@ -93,3 +94,10 @@ def blocks(lengths: list[int], length: int):
             size += end - start
     if block:
         yield block
+
+
+def covered(runs: pa.ListScalar, length: int, total: int) -> np.ndarray:
+    """Which of ``total`` items lie in a window that starts in one of the runs (``first``, ``count``)."""
+    first, count = (runs.values.field(i).to_numpy() for i in range(2))
+    change = np.bincount(first, minlength=total + 1) - np.bincount(first + count + length - 1, minlength=total + 1)
+    return np.cumsum(change)[:-1] > 0
