@@ -61,46 +61,9 @@ def revenue_by_content_type(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference queries (DuckDB).
 
-_LEVELS_SQL = """
-c3 AS (
-  SELECT *, CASE WHEN cms_id = 'CL' THEN 'Collective' WHEN cms_id = 'PO' THEN 'Blog' ELSE page_type END AS content_type_3
-  FROM (SELECT *, nullif(regexp_extract(ga_id, '[A-Za-z]+'), '') AS cms_id FROM page_catalog)),
-c2 AS (
-  SELECT *, CASE
-    WHEN content_type_3 IN ('Buying Guide', 'Review', 'Single', 'Subjective', 'Temporary Template') THEN 'Core Review'
-    WHEN content_type_3 IN ('Collective', 'How To', 'Listicle', 'Staff Pick') THEN 'Non-Core Review'
-    WHEN content_type_3 IN ('Home', 'Search', 'Leaderboard', 'Section', '404', 'All') THEN 'Site Navigation'
-    WHEN content_type_3 IN ('Blog', 'List') THEN content_type_3
-    WHEN content_type_3 = 'Special Event' THEN 'Deals Page'
-    ELSE 'Other' END AS content_type_2 FROM c3),
-c1 AS (
-  SELECT *, CASE WHEN content_type_2 IN ('Core Review', 'Non-Core Review') THEN 'Review' ELSE content_type_2 END
-    AS content_type_1 FROM c2)
-"""
-
-CONTENT_DIMENSION_SQL = f"""
-WITH {_LEVELS_SQL}
-SELECT DISTINCT cms_id, content_type_3, content_type_2, content_type_1 FROM c1
-"""
 
 TAXONOMY_CONFLICTS_SQL = """
 SELECT ga_id, count(DISTINCT page_type) AS n_types, list_sort(list(DISTINCT page_type)) AS page_types
 FROM page_catalog WHERE ga_id IS NOT NULL AND page_type IS NOT NULL
 GROUP BY ga_id HAVING count(DISTINCT page_type) >= 2
 """
-
-CONTENT_TYPE_PAGE_COUNTS_SQL = f"""
-WITH {_LEVELS_SQL}
-SELECT content_type_1, content_type_2, content_type_3, count(DISTINCT ga_id) AS pages, count(*) AS row_count
-FROM c1 GROUP BY 1, 2, 3
-"""
-
-REVENUE_BY_CONTENT_TYPE_SQL = f"""
-WITH {_LEVELS_SQL},
-t AS (SELECT DISTINCT ga_id, content_type_1 FROM c1)
-SELECT CAST(year(r.date) AS BIGINT) AS year, CAST(month(r.date) AS BIGINT) AS month, t.content_type_1,
-  CAST(sum(r.affiliate_earnings) AS DECIMAL(28,2)) AS earnings, CAST(sum(r.product_clicks) AS BIGINT) AS clicks,
-  CAST(sum(r.affiliate_earnings) AS DOUBLE) / nullif(sum(r.product_clicks), 0) AS epc
-FROM page_revenue r LEFT JOIN t ON t.ga_id = r.page_id
-GROUP BY 1, 2, 3
-"""

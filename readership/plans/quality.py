@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from readership.session import store_path
 from readership.sources.schemas import DECLARED_DDL, SOURCES, declared_schema
@@ -59,15 +66,31 @@ def _found(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str,
     return {name: load_found(spark, root, name) for name in tables}
 
 
+def file_schemas(df: DataFrame) -> list[StructType]:
+    """The distinct schemas of the files behind a table, read from their footers in parallel."""
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = []
+            for uri in batch.column(0).to_pylist():
+                store, path = fs.FileSystem.from_uri(uri)
+                schemas.append(from_arrow_schema(pq.read_schema(path, filesystem=store)).json())
+            yield pa.RecordBatch.from_arrays([pa.array(schemas, pa.string())], ["found"])
+
+    files = df.select("_metadata.file_path").distinct()
+    return [StructType.fromJson(json.loads(r.found)) for r in files.mapInArrow(footers, "found string").distinct().collect()]
+
+
 def schema_mismatches(found_tables: dict[str, DataFrame]) -> list[str]:
-    """Declared columns that are missing or stored with another type (file metadata only)."""
-    out = []
+    """Declared columns that some file lacks or stores with another type (file footers only)."""
+    out = set()
     for name, df in found_tables.items():
-        found = {f.name: _type_name(f.dataType) for f in df.schema.fields}
-        for f in declared_schema(name).fields:
-            if found.get(f.name) != _type_name(f.dataType):
-                out.append(f"{name}.{f.name}: declared {_type_name(f.dataType)}, found {found.get(f.name)}")
-    return out
+        for schema in [df.schema, *file_schemas(df)]:
+            found = {f.name: _type_name(f.dataType) for f in schema.fields}
+            for f in declared_schema(name).fields:
+                if found.get(f.name) != _type_name(f.dataType):
+                    out.add(f"{name}.{f.name}: declared {_type_name(f.dataType)}, found {found.get(f.name)}")
+    return sorted(out)
 
 
 def schema_report(found_tables: dict[str, DataFrame]) -> DataFrame:
@@ -103,7 +126,7 @@ def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> Da
     if fail:
         bad = schema_mismatches(found)
         if bad:
-            raise SchemaMismatchError("; ".join(bad[:20]))
+            raise SchemaMismatchError("; ".join(bad))
     return schema_report(found)
 
 
@@ -112,18 +135,13 @@ def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: li
 
     Only the days present in the input (or listed in ``days``) are replaced, so reloading
     a day's files, or all files, leaves the same table; late rows land in their own day.
-    The input arrives mostly in date order, so each scan task writes to few day
-    partitions and a large day is still written by many tasks in parallel (no shuffle).
-    An input of fewer files than cores (a few small files) is first spread by day over
-    the cores, so the day partitions are not all written by one task.
+    Rows are dealt by day before the write; a large day is split over several tasks and small
+    ones share a task, so each day gets few files of even size.
     """
     df = spark.read.schema(declared_schema("pageviews")).parquet(source)
     if days is not None:
         df = df.where(F.col("date").isin(days))
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        df = df.repartition(cores, "date")
-    refresh_partitions(df, store, "date")
+    refresh_partitions(df.hint("rebalance", "date"), store, "date")
 
 
 def pageview_daily_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -114,86 +114,3 @@ def kpi_forecast_model(spark: SparkSession, root: str, as_of: dt.date | str = AS
     # one row per month, read several times by the fit: materialise it once
     monthly = wide.select("year", "month", *KPI_COLUMNS).checkpoint(eager=True)
     return to_wide(forecast_months(fit_trend_season(to_long(monthly)), horizon))
-
-
-# Reference query (DuckDB) of the scorecard, written branch by branch.
-
-def scorecard_sql(as_of: dt.date = AS_OF, scope: str = "previous_month") -> str:
-    lo, hi = scope_bounds(as_of, scope)
-    rng = f">= DATE '{lo}' AND {{c}} < DATE '{hi}'"
-
-    def cut(c: str) -> str:
-        return f"{c} {rng.format(c=c)}"
-
-    we = "(CAST(date_trunc('week', {d}) AS DATE) + 6)"
-    ym = "CAST(year({d}) AS BIGINT) AS year, CAST(month({d}) AS BIGINT) AS month"
-    w = "WINDOW w AS (PARTITION BY year ORDER BY month)"
-
-    def div(a: str, b: str) -> str:
-        return f"CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0)"
-
-    kpis = ["search_review_ctr", "wau", "logged_in_users", "aff_revenue", "epc", "net_adds", "readers", "pv",
-            "sessions", "sessions_per_reader", "pages_per_session", "pclicks", "total_ctr"]
-    monthly = ", ".join(f"CAST({k} AS DOUBLE)" for k in kpis)
-    ytd = ", ".join(f"CAST(ytd_{k} AS DOUBLE)" for k in kpis)
-    return f"""
-WITH
-c1 AS (SELECT {ym.format(d='date')}, sum(num_pclicks) AS pc, sum(num_pv) AS pv FROM click_facts
-       WHERE session_channel_1 = 'Search' AND content_type_1 = 'Review' AND {cut('date')} GROUP BY 1, 2),
-k1 AS (SELECT year, month, {div('pc', 'pv')} AS search_review_ctr,
-         {div('sum(pc) OVER w', 'sum(pv) OVER w')} AS ytd_search_review_ctr FROM c1 {w}),
-ww AS (SELECT c.fiscal_year, c.fiscal_month, c.fiscal_week, count(DISTINCT p.user_id) AS n
-       FROM pageviews p JOIN fiscal_calendar c ON c.fiscal_week_end_date = {we.format(d='p.date')}
-       WHERE {cut('p.date')} GROUP BY 1, 2, 3),
-k2 AS (SELECT DISTINCT fiscal_year AS year, fiscal_month AS month,
-         avg(n) OVER (PARTITION BY fiscal_year, fiscal_month) AS wau,
-         avg(n) OVER (PARTITION BY fiscal_year ORDER BY fiscal_month) AS ytd_wau FROM ww),
-wl AS (SELECT c.fiscal_year, c.fiscal_month, c.fiscal_week,
-         count(DISTINCT CASE WHEN r.reader_type <> 'anon' THEN r.user_id END) AS n
-       FROM reader_activity r JOIN fiscal_calendar c ON c.fiscal_week_end_date = {we.format(d='r.date')}
-       WHERE {cut('r.date')} GROUP BY 1, 2, 3),
-k3 AS (SELECT DISTINCT fiscal_year AS year, fiscal_month AS month,
-         avg(n) OVER (PARTITION BY fiscal_year, fiscal_month) AS logged_in_users,
-         avg(n) OVER (PARTITION BY fiscal_year ORDER BY fiscal_month) AS ytd_logged_in_users FROM wl),
-rv AS (SELECT {ym.format(d='date')}, sum(affiliate_earnings) AS rev, sum(product_clicks) AS cl FROM page_revenue
-       WHERE {cut('date')} GROUP BY 1, 2),
-k4 AS (SELECT year, month, rev AS aff_revenue, sum(rev) OVER w AS ytd_aff_revenue, {div('rev', 'cl')} AS epc,
-         {div('sum(rev) OVER w', 'sum(cl) OVER w')} AS ytd_epc FROM rv {w}),
-sd AS (SELECT snapshot_date, {ym.format(d='snapshot_date')}, sum(subscriber_accounts) AS a FROM subscriber_snapshots
-       WHERE financial_entitlement = 'Gearlab' AND subscriber_type IN ('Gearlab_Only', 'Digital_Multi-product')
-         AND {cut('snapshot_date')} GROUP BY 1, 2, 3),
-sm AS (SELECT DISTINCT year, month,
-         last_value(a) OVER s - first_value(a) OVER s AS net_adds FROM sd
-       WINDOW s AS (PARTITION BY year, month ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
-k6 AS (SELECT year, month, net_adds, sum(net_adds) OVER w AS ytd_net_adds FROM sm {w}),
-eg AS (SELECT {ym.format(d='date')}, count(DISTINCT user_id) AS readers, count(DISTINCT pageview_id) AS pv,
-         count(DISTINCT CASE WHEN user_id IS NOT NULL AND session_index IS NOT NULL THEN (user_id, session_index) END)
-           AS sessions
-       FROM pageviews WHERE {cut('date')} GROUP BY 1, 2),
-k7 AS (SELECT year, month, readers, pv, sessions, {div('sessions', 'readers')} AS sessions_per_reader,
-         {div('pv', 'sessions')} AS pages_per_session, avg(readers) OVER w AS ytd_readers, sum(pv) OVER w AS ytd_pv,
-         sum(sessions) OVER w AS ytd_sessions, {div('sum(sessions) OVER w', 'sum(readers) OVER w')}
-           AS ytd_sessions_per_reader, {div('sum(pv) OVER w', 'sum(sessions) OVER w')} AS ytd_pages_per_session
-       FROM eg {w}),
-tc AS (SELECT {ym.format(d='date')}, sum(num_pclicks) AS pclicks, sum(num_pv) AS tpv FROM click_facts
-       WHERE {cut('date')} GROUP BY 1, 2),
-k12 AS (SELECT year, month, pclicks, sum(pclicks) OVER w AS ytd_pclicks, {div('pclicks', 'tpv')} AS total_ctr,
-          {div('sum(pclicks) OVER w', 'sum(tpv) OVER w')} AS ytd_total_ctr FROM tc {w}),
-j AS (SELECT k1.year, k1.month, k1.search_review_ctr, k1.ytd_search_review_ctr, k2.wau, k2.ytd_wau,
-        k3.logged_in_users, k3.ytd_logged_in_users, k4.aff_revenue, k4.ytd_aff_revenue, k4.epc, k4.ytd_epc,
-        k6.net_adds, k6.ytd_net_adds, k7.readers, k7.ytd_readers, k7.pv, k7.ytd_pv, k7.sessions, k7.ytd_sessions,
-        k7.sessions_per_reader, k7.ytd_sessions_per_reader, k7.pages_per_session, k7.ytd_pages_per_session,
-        k12.pclicks, k12.ytd_pclicks, k12.total_ctr, k12.ytd_total_ctr
-      FROM k1 LEFT JOIN k2 USING (year, month) LEFT JOIN k3 USING (year, month) LEFT JOIN k4 USING (year, month)
-        LEFT JOIN k6 USING (year, month) LEFT JOIN k7 USING (year, month) LEFT JOIN k12 USING (year, month)),
-f AS (
-  SELECT year, month, 'actuals' AS metric_type, {monthly} FROM j WHERE year = {as_of.year}
-  UNION ALL SELECT year + 1, month, 'prior year', {monthly} FROM j WHERE year = {as_of.year - 1}
-  UNION ALL SELECT year, month, 'YTD averages', {ytd} FROM j WHERE year = {as_of.year}
-  UNION ALL SELECT year, month, metric_type, {monthly} FROM kpi_forecast WHERE metric_type IS NOT NULL)
-SELECT *, make_date(CAST(year AS INTEGER), CAST(month AS INTEGER), 1) AS month_year FROM f
-"""
-
-
-MONTHLY_SCORECARD_SQL = scorecard_sql(AS_OF, "previous_month")
-SCORECARD_HISTORY_SCOPE_SQL = scorecard_sql(AS_OF, "history")

@@ -4,7 +4,7 @@
 * ``replace_partitioned``  - replace a whole table, partitioned by a column.
 * ``refresh_partitions``   - replace only the partitions present in the data; other
   stored partitions survive and empty data changes nothing (dynamic overwrite).
-* ``append_batch``         - idempotent append keyed by a batch id, for streaming sinks.
+* ``read_table``           - read a stored table, if there is one.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

@@ -29,7 +29,7 @@ from readership.plans.weekly import SERIES, TOTAL_LABELS
 from readership.sources.schemas import declared_schema
 from readership.sources.sinks import read_table
 from readership.streaming.changelog import read_latest, run_update_log
-from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, run_available
+from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, latest_rows, run_available
 
 
 def _paths(store: str, name: str) -> tuple[str, str, str]:
@@ -38,10 +38,10 @@ def _paths(store: str, name: str) -> tuple[str, str, str]:
 
 def read_result(spark: SparkSession, store: str, name: str, columns: list[str], ddl: str) -> DataFrame:
     """The result table of a land-and-recount job, or an empty frame before its first batch."""
-    result = read_table(spark, _paths(store, name)[1], ddl + ", _month date")
+    result = read_table(spark, _paths(store, name)[1], ddl + ", _batch bigint, _filled boolean")
     if result is None:
         return spark.createDataFrame([], ddl)
-    return result.select(*columns)
+    return latest_rows(result, columns[0]).select(*columns)
 
 
 def _in(col: str, values: list):

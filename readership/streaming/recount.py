@@ -10,8 +10,9 @@ state cannot be reduced to a running aggregate:
 2. the key values (days or weeks) the batch touched are read back from its partition;
 3. the report is recounted from the landed rows of those keys (``recount`` also
    receives all landed rows, for reports whose keys depend on rows of other keys);
-4. the recounted rows replace the rows of those keys in the result table, which is
-   partitioned by month of the key so that a batch rewrites few, small partitions.
+4. the recounted rows are written to the result table as the partition of the batch id.
+   Nothing stored earlier is rewritten, so a stop at any moment loses no rows; a read takes
+   each key's rows from its latest batch.
 
 Late rows are never dropped: they touch an older key, which is recounted. The stream's
 checkpoint records which batches are committed, so a restarted query resumes with the
@@ -24,20 +25,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from readership.session import shared_dir
-from readership.sources.sinks import refresh_partitions
+from readership.sources.sinks import read_table, refresh_partitions
 
 BATCH = "_batch"
-BUCKET = "_month"
-
-
-def read_landed(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+FILLED = "_filled"
 
 
 def land_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None) -> None:
@@ -48,16 +41,19 @@ def land_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None)
     refresh_partitions(out, path, BATCH)
 
 
-def merge_keys(spark: SparkSession, fresh: DataFrame, path: str, key: str, keys: list) -> None:
-    """Replace the rows of ``keys`` in the month-partitioned result table with ``fresh``."""
-    fresh = fresh.withColumn(BUCKET, F.trunc(F.col(key), "month"))
-    months = sorted({k.replace(day=1) for k in keys})
-    stored = read_landed(spark, path, fresh.schema)
-    if stored is not None:
-        kept = stored.where(F.col(BUCKET).isin(months) & ~F.col(key).isin(keys))
-        # the partitions being replaced are read here too, so materialise before writing
-        fresh = fresh.unionByName(kept).checkpoint(eager=True)
-    refresh_partitions(fresh, path, BUCKET)
+def store_recount(spark: SparkSession, fresh: DataFrame, path: str, key: str, keys: list, batch_id: int) -> None:
+    """Write the recounted rows of ``keys`` as the partition of their batch; older ones stay.
+
+    A key without rows is stored as one row that says so, which hides its older rows.
+    """
+    touched = spark.createDataFrame([(k,) for k in keys], f"{key} {fresh.schema[key].dataType.simpleString()}")
+    land_batch(touched.join(fresh.withColumn(FILLED, F.lit(True)), key, "left"), path, batch_id)
+
+
+def latest_rows(stored: DataFrame, key: str) -> DataFrame:
+    """The rows that each key's latest batch has stored."""
+    newest = stored.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+    return stored.join(newest, [key, BATCH]).where(F.col(FILLED)).drop(BATCH, FILLED)
 
 
 class RecountSink:
@@ -80,7 +76,7 @@ class RecountSink:
         prepared = self.prepare(batch, batch_id)
         schema = prepared.schema.add(BATCH, "long")
         land_batch(prepared, self.land_path, batch_id, self.key)
-        landed = read_landed(spark, self.land_path, schema)
+        landed = read_table(spark, self.land_path, schema)
         if landed is None:
             return
         this_batch = landed.where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
@@ -91,7 +87,7 @@ class RecountSink:
         if not touched:
             return
         scope = landed.drop(BATCH).where(F.col(self.key).isin(touched))
-        merge_keys(spark, self.recount(scope, touched, landed.drop(BATCH)), self.result_path, self.key, touched)
+        store_recount(spark, self.recount(scope, touched, landed.drop(BATCH)), self.result_path, self.key, touched, batch_id)
 
 
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:

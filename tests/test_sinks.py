@@ -133,3 +133,29 @@ def test_rejects_are_stored_as_quarantine(spark, tmp_path):
     stored = sorted(spark.read.parquet(store).collect(), key=repr)
     assert out and out == stored
     assert {r.reason for r in out} <= {"group without product", "unknown category"}
+
+
+def test_backfill_follows_product_and_sources(spark, tmp_path):
+    """Another product or changed source files never get rows that were stored before."""
+    root = tmp_path / "tables"
+    for name in ("entitlements", "pageviews"):
+        spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    run = lambda **more: sorted(map(repr, subscribers.subscriber_history_backfill(spark, str(root), D(2022, 12, 19), D(2022, 12, 26), **more).collect()))
+    first = run()
+    assert first and run() == first and run(product="News") != first
+    spark.read.parquet(f"{data_root('sf0.001')}/entitlements.parquet").limit(0).write.mode("overwrite").parquet(f"{root}/entitlements.parquet")
+    assert run() == []
+    assert subscribers.subscriber_trends_backfill(spark, str(root), D(2022, 12, 19), D(2022, 12, 26), min_year=2023).count() == 0
+
+
+@pytest.mark.parametrize("fault", ["missing", "other type"])
+@pytest.mark.parametrize("name", ["a", "z"])
+def test_schema_check_reads_every_file(spark, tmp_path, fault, name):
+    """One bad file among several is found wherever it sorts."""
+    good = spark.read.parquet(f"{data_root('sf0.001')}/page_catalog.parquet")
+    folder = tmp_path / "page_catalog.parquet"
+    good.coalesce(1).write.parquet(str(folder))
+    bad = good.drop("page_type") if fault == "missing" else good.withColumn("page_type", F.lit(1))
+    bad.toPandas().to_parquet(folder / f"{name}.parquet")
+    found = quality.schema_mismatches({"page_catalog": spark.read.schema(good.schema).parquet(str(folder))})
+    assert len(found) == 1 and found[0].startswith("page_catalog.page_type")

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from readership.plans import referral as batch_referral
@@ -88,3 +89,26 @@ def test_subscriber_upsert_resumes_without_double_counting(spark, tmp_path):
     out = jobs.subscriber_weekly_upsert(spark, src, pageviews, store)
     want = subscribers.subscriber_weekly_active(spark, root)
     assert sorted(out.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_stop_between_landing_and_result_loses_nothing(spark, tmp_path, monkeypatch):
+    """A run that stops while it stores a batch's recount gives the full result after a restart."""
+    from readership.plans.subscribers import subscriber_weekly_active
+    from readership.streaming import recount
+    root, src = data_root("odd"), tmp_path / "entitlements"
+    parts = load(spark, root, "entitlements").repartition(3, "ingest_date")
+    parts.write.parquet(str(src))
+    pageviews, store = load(spark, root, "pageviews"), str(tmp_path / "store")
+    whole, calls = recount.store_recount, []
+
+    def stops_once(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        whole(*args)
+
+    monkeypatch.setattr(recount, "store_recount", stops_once)
+    with pytest.raises(Exception):
+        jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store)
+    out = jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store)
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, subscriber_weekly_active(spark, root).select(out.columns).collect()))
