@@ -41,6 +41,11 @@ def _keyed(docs: DataFrame, id: str, text: str) -> DataFrame:
         "digest", F.unhex(F.sha2("text", 256)))
 
 
+def _text(side: str, text: str):
+    """The text within ``row``, so that it is not moved twice."""
+    return F.coalesce(F.col(f"{side}.row").getField(text).cast("string"), F.lit(""))
+
+
 def _grouped(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("size"))
 
@@ -107,9 +112,9 @@ def _staying(docs: DataFrame, id: str, text: str) -> tuple[DataFrame, DataFrame]
     late = F.col("id").isNull() | (F.col("id") > F.lit(middle))
     groups = merge(digests.where(late), build_snapshot(digests.where(~late)))
     repeated = groups.where("size > 1").alias("g")
-    staying = keyed.alias("d").join(
+    staying = keyed.drop("text").alias("d").join(
         repeated, (F.col("d.digest") == F.col("g.digest")) & F.col("d.id").eqNullSafe(F.col("g.keep_id")))
-    staying = staying.select("g.digest", "g.keep_id", "g.size", "d.text", "d.row").dropDuplicates(["digest"])
+    staying = staying.select("g.digest", "g.keep_id", "g.size", _text("d", text).alias("text"), "d.row").dropDuplicates(["digest"])
     return keyed, keep(staying)
 
 
@@ -127,8 +132,8 @@ def exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
 def distinct_documents(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without copies, with all their columns."""
     keyed, staying = _staying(docs, id, text)
-    d, s = keyed.alias("d"), staying.select("digest", "text").alias("s")
-    same = (F.col("d.digest") == F.col("s.digest")) & (F.col("d.text") == F.col("s.text"))
+    d, s = keyed.drop("text").alias("d"), staying.select("digest", "text").alias("s")
+    same = (F.col("d.digest") == F.col("s.digest")) & (_text("d", text) == F.col("s.text"))
     return d.join(s, same, "left_anti").select("row.*").unionByName(staying.select("row.*"))
 
 
