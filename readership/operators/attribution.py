@@ -8,7 +8,8 @@ clicks are counted from the interaction lists.
 The landing row is found with an aggregate (``min`` of an ordering struct per session),
 which combines partially on the map side, and is joined back to the rows. A heavy
 session therefore never has to be sorted and buffered in one task; adaptive execution
-splits skewed join partitions.
+splits skewed join partitions. Callers checkpoint the joined rows first: the aggregate and
+the join back both read them, and the two largest tables are joined only once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from readership.functions.dates import utc_date, utc_day_range
 from readership.functions.text import count_matching, like_rules
+from readership.session import shared_dir
 
 PRODUCT_APPS = "%gearlab%"  # source_app pattern of the product site (case-sensitive)
 PRODUCT_CLICK = "%outbound_product%"  # element-name pattern of an outbound product click
@@ -105,13 +107,19 @@ def channel_traffic(rows: DataFrame, clicks: DataFrame) -> DataFrame:
                      F.sum("num_pclicks").cast("bigint").alias("num_pclicks")))
 
 
+def product_window(events: DataFrame, pageviews: DataFrame, lo: dt.date | None,
+                   hi: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """The product site's events and the pageviews of the days in ``[lo, hi]``."""
+    return product_events(events.where(utc_day_range("_pt", lo, hi))), pageviews.where(in_days("date", lo, hi))
+
+
 def referral_rows(events: DataFrame, pageviews: DataFrame, lo: dt.date | None, hi: dt.date | None,
                   pageview_filter: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Attributed rows and click rows of the product site's events in ``[lo, hi]``."""
-    ev = product_events(events.where(utc_day_range("_pt", lo, hi)))
-    pv = pageviews.where(in_days("date", lo, hi))
+    shared_dir(events.sparkSession)
+    ev, pv = product_window(events, pageviews, lo, hi)
     if pageview_filter is not None:
         pv = pv.where(pageview_filter)
-    landed = session_landing(join_pageviews(ev, pv))
+    landed = session_landing(join_pageviews(ev, pv).checkpoint())
     rows = landed.withColumn("session_channel_4", refine_channel())
     return rows, clicks_per_pageview(ev)

@@ -72,12 +72,11 @@ def total_ctr(click_facts: DataFrame) -> DataFrame:
 def fiscal_weeks(counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach the fiscal calendar to per-week counts keyed by ``week_end``.
 
-    Counts are computed before the join, so the join sees one row per week; the
-    calendar holds one row per fiscal week and is broadcast.
+    Counts are computed before the join, so both sides hold one row per week.
     """
     cal = calendar.select("fiscal_year", "fiscal_month", "fiscal_week",
                           F.col("fiscal_week_end_date").alias("week_end"))
-    return counts.join(F.broadcast(cal), "week_end", "inner")
+    return counts.join(cal, "week_end", "inner")
 
 
 def weekly_wau(pageviews: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -131,6 +130,14 @@ def daily_accounts(snapshots: DataFrame, keys: list[str]) -> DataFrame:
                      .agg(F.sum("subscriber_accounts").cast("bigint").alias("subscriber_accounts")))
 
 
+def product_accounts(snapshots: DataFrame, entitlement: str = NET_ADD_ENTITLEMENT,
+                     types: tuple[str, ...] = NET_ADD_TYPES) -> DataFrame:
+    """Accounts with the product per snapshot day, over the given subscriber types."""
+    return daily_accounts(
+        snapshots.where((F.col("financial_entitlement") == F.lit(entitlement))
+                        & F.col("subscriber_type").isin(*types)), [])
+
+
 def net_adds(snapshots: DataFrame, entitlement: str = NET_ADD_ENTITLEMENT,
              types: tuple[str, ...] = NET_ADD_TYPES) -> DataFrame:
     """KPI 6: last day's minus first day's accounts per month; YTD sum.
@@ -138,9 +145,7 @@ def net_adds(snapshots: DataFrame, entitlement: str = NET_ADD_ENTITLEMENT,
     The accounts are a stock, so a month takes the daily totals of its earliest and
     latest snapshot days (``min_by``/``max_by``) rather than summing over days.
     """
-    daily = daily_accounts(
-        snapshots.where((F.col("financial_entitlement") == F.lit(entitlement))
-                        & F.col("subscriber_type").isin(*types)), [])
+    daily = product_accounts(snapshots, entitlement, types)
     m = (daily.select(*year_month("snapshot_date"), "snapshot_date", "subscriber_accounts")
               .groupBy("year", "month")
               .agg(F.min_by("subscriber_accounts", "snapshot_date").alias("first_of_month"),

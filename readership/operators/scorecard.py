@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readership.functions.dates import add_months, history_scope, previous_month
 from readership.sources.schemas import KPI_COLUMNS
 
 # scenario label -> (year offset of the source rows, value column per KPI)
@@ -57,10 +58,14 @@ def stack_forecast(rows: DataFrame, forecast: DataFrame) -> DataFrame:
     return out.withColumn("month_year", F.make_date("year", "month", F.lit(1)))
 
 
-def scope_bounds(as_of: dt.date, scope: str) -> tuple[dt.date, dt.date]:
-    from readership.functions.dates import history_scope, previous_month
+def scope_periods(as_of: dt.date, scope: str) -> list[tuple[dt.date, dt.date]]:
+    """The ``[start, end)`` periods of whole months that a scope needs.
+
+    The last complete month needs its year so far and the same month a year earlier.
+    """
     if scope == "previous_month":
-        return previous_month(as_of)
+        start, end = previous_month(as_of)
+        return [(start.replace(month=1), end), (add_months(start, -12), add_months(end, -12))]
     if scope == "history":
-        return history_scope(as_of)
+        return [history_scope(as_of)]
     raise ValueError(f"unknown scope {scope!r}; use 'previous_month' or 'history'")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from readership.functions.arith import relative_change
+from readership.operators.attribution import clicks_per_pageview, product_events
+from readership.operators.kpis import monthly_sums
 from readership.session import store_path
 from readership.sources.schemas import DECLARED_DDL, SOURCES, declared_schema
 from readership.sources.sinks import refresh_partitions
@@ -33,6 +36,22 @@ def pageview_duplicates(spark: SparkSession, root: str) -> DataFrame:
                         (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"), "distinct_ids")
 
 
+def product_click_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: product clicks by the tracker, the click facts and the revenue table, and their gaps.
+
+    Each source is summed per month on its own; a source without values in a month gives NULL.
+    """
+    tracker = clicks_per_pageview(product_events(load(spark, root, "page_events")))
+    sources = [monthly_sums(tracker, "date", {"tracker_clicks": "num_pclicks"}),
+               monthly_sums(load(spark, root, "click_facts"), "date", {"fact_clicks": "num_pclicks"}),
+               monthly_sums(load(spark, root, "page_revenue"), "date", {"revenue_clicks": "product_clicks"})]
+    months = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    return (months.groupBy("year", "month")
+                  .agg(*[F.sum(c).alias(c) for c in ("tracker_clicks", "fact_clicks", "revenue_clicks")])
+                  .withColumn("tracker_gap", relative_change("tracker_clicks", "fact_clicks"))
+                  .withColumn("revenue_gap", relative_change("revenue_clicks", "fact_clicks")))
+
+
 def pageview_id_reuse(spark: SparkSession, root: str) -> DataFrame:
     """Pageview ids seen on two or more days."""
     pv = load(spark, root, "pageviews")

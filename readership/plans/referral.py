@@ -11,8 +11,9 @@ from readership.functions.arith import ratio
 from readership.functions.dates import as_date
 from readership.operators.attribution import (
     channel_traffic, clicks_per_pageview, join_pageviews, product_events,
-    referral_rows, refine_channel, session_landing,
+    product_window, referral_rows, refine_channel, session_landing,
 )
+from readership.session import shared_dir
 from readership.sources.tables import load
 
 REFERRAL_LO = dt.date(2022, 11, 24)
@@ -22,8 +23,9 @@ PARENT_REFERRAL = "Parent Site Referral"
 
 def landed_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """Every (product-site event, pageview) pair with its session's landing pageview and URL."""
+    shared_dir(spark)
     ev = product_events(load(spark, root, "page_events"))
-    return session_landing(join_pageviews(ev, load(spark, root, "pageviews")))
+    return session_landing(join_pageviews(ev, load(spark, root, "pageviews")).checkpoint())
 
 
 def session_landing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +72,7 @@ def landing_summary(rows: DataFrame, clicks: DataFrame) -> DataFrame:
 def landing_url_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, pageviews and outbound product clicks brought by each landing URL, over all events."""
     events = product_events(load(spark, root, "page_events"))
-    rows = session_landing(join_pageviews(events, load(spark, root, "pageviews")))
-    return landing_summary(rows, clicks_per_pageview(events))
+    return landing_summary(landed_pageviews(spark, root), clicks_per_pageview(events))
 
 
 def landing_page_engagement(spark: SparkSession, root: str, lo: dt.date | str = REFERRAL_LO,
@@ -134,6 +135,26 @@ def parent_referral_traffic(spark: SparkSession, root: str, lo: dt.date | str =
     return channel_traffic(rows, clicks).orderBy(F.col("date"), F.col("session_channel_4").asc_nulls_first())
 
 
+def referral_fanout_check(spark: SparkSession, root: str, lo: dt.date | str = REFERRAL_LO,
+                          hi: dt.date | str = REFERRAL_HI) -> DataFrame:
+    """Per day in ``[lo, hi]``: how far the referral report's joins repeat pageviews and clicks.
+
+    The report attaches clicks by pageview id alone, so repeated rows and ids used on several
+    days count clicks more than once; ``extra_clicks`` says how many. Rows are counted per
+    (day, id) before the clicks are attached, so repeats never multiply in the join.
+    """
+    events, pageviews = product_window(load(spark, root, "page_events"), load(spark, root, "pageviews"),
+                                       as_date(lo), as_date(hi))
+    rows = join_pageviews(events, pageviews).groupBy("date", "pageview_id").agg(F.count("*").alias("n"))
+    clicks = clicks_per_pageview(events).withColumnRenamed("date", "click_date")
+    own = F.when(F.col("click_date") == F.col("date"), F.col("num_pclicks"))
+    days = (rows.join(clicks, "pageview_id", "left").groupBy("date")
+                .agg(F.sum("n").alias("row_count"), F.count_distinct("pageview_id").alias("pageviews"),
+                     F.coalesce(F.sum(F.col("n") * F.col("num_pclicks")), F.lit(0)).alias("attached_clicks"),
+                     F.coalesce(F.sum(own), F.lit(0)).alias("own_clicks")))
+    return days.withColumn("extra_clicks", F.col("attached_clicks") - F.col("own_clicks"))
+
+
 def refined_channel_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day and refined channel: sessions (agent, session pairs), pageviews and landing URLs.
 
