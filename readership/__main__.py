@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from readership.plans import content, monthly, quality, referral, scorecard, subscribers, weekly
+from readership.plans import content, monthly, quality, referral, scorecard, subscribers, weekly, weekly_review
 from readership.session import build_session
 
-MODULES = (weekly, subscribers, referral, content, monthly, scorecard, quality)
+MODULES = (weekly, weekly_review, subscribers, referral, content, monthly, scorecard, quality)
 
 
 def reports() -> dict:
