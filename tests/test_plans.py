@@ -38,3 +38,8 @@ def test_referral_prunes_columns(spark):
 def test_non_monday_plan_is_empty(spark):
     df = weekly.weekly_active_history(spark, data_root("sf0.001"), "2022-12-27")
     assert df.count() == 0
+
+
+def test_landing_reports_join_the_sources_once(spark):
+    plan = _plan(referral.session_landing_report(spark, data_root("sf0.001")))
+    assert "FileScan" not in plan and "Scan ExistingRDD" in plan
