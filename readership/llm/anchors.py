@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Items handled at once; longer sequences are cut into overlapping blocks.
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 _BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 
@@ -39,12 +39,16 @@ class Runs:
     first: np.ndarray  # first window
     count: np.ndarray  # number of windows
     anchor: np.ndarray  # hash of the anchor
+    at: np.ndarray  # where the anchor starts
     sums: np.ndarray
 
     def content(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the items from ``start`` to before ``end``."""
         return _content(self.sums, start, end)
 
+    def take(self, some: np.ndarray) -> Runs:
+        return Runs(self.first[some], self.count[some], self.anchor[some], self.at[some], self.sums)
+
 
 def _content(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64))[start])
@@ -57,7 +61,7 @@ def find_runs(items: np.ndarray, ends: np.ndarray, length: int, gram: int) -> Ru
     np.cumsum(items * _powers(_BASE)[:n], out=sums[1:])
     empty = np.empty(0, dtype=np.int64)
     if n < length:
-        return Runs(empty, empty, empty.astype(np.uint64), sums)
+        return Runs(empty, empty, empty.astype(np.uint64), empty, sums)
     at = np.arange(n - gram + 1)
     grams = _content(sums, at, at + gram)
     low = np.uint64((1 << _BITS) - 1)
@@ -78,7 +82,7 @@ def find_runs(items: np.ndarray, ends: np.ndarray, length: int, gram: int) -> Ru
     first = np.flatnonzero(new)
     count = np.diff(np.r_[first, len(anchors)])
     first, count = first[whole[first]], count[whole[first]]
-    return Runs(first, count, grams[anchors[first]], sums)
+    return Runs(first, count, grams[anchors[first]], anchors[first], sums)
 
 
 def blocks(lengths: list[int], length: int):
