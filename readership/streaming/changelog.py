@@ -3,7 +3,9 @@
 A streaming aggregation in update mode emits, per micro-batch, the keys whose values
 changed. ``run_update_log`` writes those rows as the partition of the batch id (a
 replayed batch rewrites its own partition, so nothing is counted twice) and
-``read_latest`` returns, for every key, the value from the latest batch that updated it.
+``ChangeLog.latest`` returns, for every key, the value from the latest batch that updated it.
+``ChangeLog.compact`` stores those values after a run, so that later reads start from there
+instead of from the first batch.
 The per-batch cost follows the batch, not the history; the state store carries what
 the aggregation needs to remember.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +40,7 @@ def session_conf(spark: SparkSession, key: str, value) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def run_update_log(aggregate: DataFrame, changes: str, checkpoint: str, state_partitions: int | None = None) -> None:
+def run_update_log(aggregate: DataFrame, changes: ChangeLog, checkpoint: str, state_partitions: int | None = None) -> None:
     """Run a streaming aggregation over all available input, appending each batch's updates.
 
     ``state_partitions`` sets the number of state-store partitions when the checkpoint is
@@ -45,18 +48,48 @@ def run_update_log(aggregate: DataFrame, changes: str, checkpoint: str, state_pa
     session's ``spark.sql.shuffle.partitions`` is used.
     """
     def append(updated: DataFrame, batch_id: int) -> None:
-        land_batch(updated, changes, batch_id)
+        land_batch(updated, changes.path, batch_id)
 
     spark = aggregate.sparkSession
     with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions):
         query = (aggregate.writeStream.outputMode("update").foreachBatch(append)
                           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        query.awaitTermination()
+    query.awaitTermination()  # the query took over the setting when it started
+    changes.compact(spark)
 
 
-def read_latest(spark: SparkSession, changes: str, ddl: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """For each key, the values written by the latest batch that updated it."""
-    log = read_table(spark, changes, f"{ddl}, {BATCH} long")
-    if log is None:
-        return None
-    return log.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
+def _last_batch(rows: DataFrame | None) -> int:
+    last = rows.agg(F.max(BATCH)).first()[0] if rows is not None else None
+    return -1 if last is None else last
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """The log at ``path`` with the columns ``ddl``: ``values`` by ``keys``."""
+
+    path: str
+    ddl: str
+    keys: list[str]
+    values: list[str]
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
+        return read_table(spark, path, f"{self.ddl}, {BATCH} long")
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """For each key, the values written by the latest batch that updated it."""
+        log, stored = self._read(spark, self.path), self._read(spark, f"{self.path}-compacted")
+        if log is None:
+            return spark.createDataFrame([], self.ddl)
+        last = _last_batch(stored)
+        if last >= 0:
+            log = log.where(F.col(BATCH) > last).unionByName(stored.where(F.col(BATCH) == last))
+        return log.groupBy(*self.keys).agg(*[F.max_by(v, BATCH).alias(v) for v in self.values])
+
+    def compact(self, spark: SparkSession) -> None:
+        """Store the current values under the number of the last batch, unless they are already.
+
+        Later reads start from there. Older files stay, but are not read again.
+        """
+        last = _last_batch(self._read(spark, self.path))
+        if last > _last_batch(self._read(spark, f"{self.path}-compacted")):
+            land_batch(self.latest(spark), f"{self.path}-compacted", last)

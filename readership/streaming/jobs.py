@@ -1,6 +1,6 @@
 """Streaming jobs that keep reports current as files arrive.
 
-Each job reads a folder of Parquet files as a stream (one or more files per micro-batch),
+Each job reads a folder of Parquet files as a stream (by default, all new files in one micro-batch),
 keeps its progress in a checkpoint folder and stores its output under ``store``. Running
 a job again with the same folders resumes after the last committed batch.
 
@@ -28,7 +28,7 @@ from readership.operators.entitlements import PRODUCT, classify_entitlements
 from readership.plans.weekly import SERIES, TOTAL_LABELS
 from readership.sources.schemas import declared_schema
 from readership.sources.sinks import read_table
-from readership.streaming.changelog import read_latest, run_update_log
+from readership.streaming.changelog import ChangeLog, run_update_log
 from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, latest_rows, run_available
 
 
@@ -50,7 +50,6 @@ def _in(col: str, values: list):
 
 # -- daily pageviews per channel (exact, native streaming state) ----------------------------
 
-DAILY_PAGEVIEWS_DDL = "date date, session_channel_2 string, pageviews bigint, row_count bigint"
 MEASURE_DDL = "measure string, value bigint"
 
 
@@ -61,7 +60,7 @@ def _measures(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
         for n in names])
 
 
-def daily_pageviews_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
+def daily_pageviews_stream(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None,
                            state_partitions: int | None = None) -> DataFrame:
     """Distinct pageviews and rows per day and channel, kept current from a pageview file stream.
 
@@ -78,20 +77,16 @@ def daily_pageviews_stream(spark: SparkSession, source: str, store: str, files_p
     every = rows.select("date", "session_channel_2", F.lit("row_count").alias("measure"))
     totals = (first_seen.unionByName(every).groupBy("date", "session_channel_2", "measure")
                         .agg(F.count(F.lit(1)).alias("value")))
-    run_update_log(totals, changes, ckpt, state_partitions)
-    latest = read_latest(spark, changes, f"date date, session_channel_2 string, {MEASURE_DDL}",
-                         ["date", "session_channel_2", "measure"], ["value"])
-    if latest is None:
-        return spark.createDataFrame([], DAILY_PAGEVIEWS_DDL)
-    return _measures(latest, ["date", "session_channel_2"], ["pageviews", "row_count"])
+    log = ChangeLog(changes, f"date date, session_channel_2 string, {MEASURE_DDL}",
+                    ["date", "session_channel_2", "measure"], ["value"])
+    run_update_log(totals, log, ckpt, state_partitions)
+    return _measures(log.latest(spark), ["date", "session_channel_2"], ["pageviews", "row_count"])
 
 
 # -- daily outbound product clicks (exact, native streaming state) -------------------------
 
-PRODUCT_CLICKS_DDL = "date date, product_clicks bigint, pageviews_with_clicks bigint"
 
-
-def product_clicks_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
+def product_clicks_stream(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None,
                           state_partitions: int | None = None) -> DataFrame:
     """Outbound product clicks and pageviews with clicks per day, from a tracker-event file stream."""
     changes, _, ckpt = _paths(store, "product_clicks")
@@ -101,16 +96,14 @@ def product_clicks_stream(spark: SparkSession, source: str, store: str, files_pe
     clicked = (counted.where(F.col("n") > 0).dropDuplicates(["date", "pageview_id"])
                       .select("date", F.lit("pageviews_with_clicks").alias("measure"), F.lit(1).cast("bigint").alias("v")))
     totals = clicks.unionByName(clicked).groupBy("date", "measure").agg(F.sum("v").cast("bigint").alias("value"))
-    run_update_log(totals, changes, ckpt, state_partitions)
-    latest = read_latest(spark, changes, f"date date, {MEASURE_DDL}", ["date", "measure"], ["value"])
-    if latest is None:
-        return spark.createDataFrame([], PRODUCT_CLICKS_DDL)
-    return _measures(latest, ["date"], ["product_clicks", "pageviews_with_clicks"])
+    log = ChangeLog(changes, f"date date, {MEASURE_DDL}", ["date", "measure"], ["value"])
+    run_update_log(totals, log, ckpt, state_partitions)
+    return _measures(log.latest(spark), ["date"], ["product_clicks", "pageviews_with_clicks"])
 
 
 # -- weekly active users per channel (estimated, native streaming state) ------------------
 
-def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per_batch: int = 1,
+def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None,
                          rsd: float = DEFAULT_RSD, state_partitions: int | None = None) -> DataFrame:
     """Estimated distinct users per week and channel plus an 'All Channels' total.
 
@@ -119,7 +112,7 @@ def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per
     watermark, nothing is dropped) and each batch costs in proportion to its own rows.
     Each batch's updated estimates are appended as that batch's partition of a change log
     (rewritten whole if the batch is replayed); the current value of a key is its estimate
-    from the latest batch, see :func:`read_weekly_active`.
+    from the latest batch.
 
     ``state_partitions`` sets the number of state-store partitions when the checkpoint is
     first created (Spark then keeps it for the life of the checkpoint); by default the
@@ -134,19 +127,10 @@ def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per
     counts = (both.groupBy("week_end", F.col("g.channel").alias("session_channel_2"), F.col("g.is_total").alias("is_total"))
                   .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
-    run_update_log(counts.select("week_end", "session_channel_2", "is_total", "users"), changes, ckpt,
-                   state_partitions)
-    return read_weekly_active(spark, store)
-
-
-def read_weekly_active(spark: SparkSession, store: str) -> DataFrame:
-    """Current estimates: for each key, the value written by the latest batch that updated it."""
-    latest = read_latest(spark, _paths(store, "weekly_active")[0],
-                         "week_end date, session_channel_2 string, is_total boolean, users bigint",
-                         ["week_end", "session_channel_2", "is_total"], ["users"])
-    if latest is None:
-        return spark.createDataFrame([], "week_end date, session_channel_2 string, users bigint")
-    return latest.select("week_end", "session_channel_2", "users")
+    log = ChangeLog(changes, "week_end date, session_channel_2 string, is_total boolean, users bigint",
+                    ["week_end", "session_channel_2", "is_total"], ["users"])
+    run_update_log(counts.select("week_end", "session_channel_2", "is_total", "users"), log, ckpt, state_partitions)
+    return log.latest(spark).select("week_end", "session_channel_2", "users")
 
 
 # -- referral traffic by refined channel (exact) ----------------------------------------
@@ -161,7 +145,7 @@ def _session_key(df: DataFrame) -> DataFrame:
 
 
 def referral_traffic_stream(spark: SparkSession, source: str, pageviews: DataFrame, store: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """The refined-channel report kept current from a tracker-event file stream.
 
     ``pageviews`` is the static channel table. Each micro-batch lands its joined rows and
@@ -182,7 +166,8 @@ def referral_traffic_stream(spark: SparkSession, source: str, pageviews: DataFra
         clicks = (ev.select("date", "pageview_id", click_counts(ev).alias("num_pclicks"))
                     .where(F.col("num_pclicks") > 0))
         land_batch(clicks, clicks_land, batch_id, "pageview_id")
-        return join_pageviews(ev, pageviews)
+        days = [r[0] for r in ev.select("date").distinct().collect()]
+        return join_pageviews(ev, pageviews.where(_in("date", days)))
 
     def affected(landed: DataFrame, this_batch: DataFrame, days: list, batch_id: int) -> list:
         sessions = _session_key(this_batch).select(*SESSION_KEY).distinct()
@@ -214,7 +199,7 @@ SUBSCRIBER_UPSERT_DDL = "week_end date, user_type string, session_channel_2 stri
 
 
 def subscriber_weekly_upsert(spark: SparkSession, source: str, pageviews: DataFrame, store: str,
-                             product: str = PRODUCT, files_per_batch: int = 1) -> DataFrame:
+                             product: str = PRODUCT, files_per_batch: int | None = None) -> DataFrame:
     """Weekly distinct subscribers with totals, recounting only the weeks each load touches."""
     land, result, ckpt = _paths(store, "subscriber_weekly")
 
@@ -222,10 +207,9 @@ def subscriber_weekly_upsert(spark: SparkSession, source: str, pageviews: DataFr
         return classify_entitlements(batch, product).withColumn("week_end", week_end("dt"))
 
     def recount(landed: DataFrame, weeks: list, _all: DataFrame) -> DataFrame:
-        lo, hi = min(weeks) - dt.timedelta(days=6), max(weeks)
+        days = [week - dt.timedelta(days=back) for week in weeks for back in range(7)]
         ut = landed.select("user_type", "pageview_id", "dt").distinct()
-        pv = (pageviews.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-                       .select("date", "pageview_id", "user_id", "session_channel_2"))
+        pv = pageviews.where(_in("date", days)).select("date", "pageview_id", "user_id", "session_channel_2")
         base = ut.withColumnRenamed("dt", "date").join(pv, ["pageview_id", "date"], "inner").select(
             week_end("date").alias("week_end"), "user_type", "session_channel_2", "user_id")
         return active_users(base.where(_in("week_end", weeks)), "week_end", SERIES, TOTAL_LABELS, "user_id")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from readership.plans import referral as batch_referral
 from readership.plans import subscribers
 from readership.sources.tables import load
-from readership.streaming import jobs
-from tests.compare import data_root
+from readership.streaming import jobs, reports
+from readership.streaming.changelog import ChangeLog
+from readership.streaming.recount import land_batch
+from tests.compare import assert_same, data_root, duck
 from tests.frames import D, table
 
 
@@ -53,7 +55,7 @@ def test_referral_stream_matches_batch_report(spark, tmp_path):
     pieces = events.randomSplit([1.0, 1.0, 1.0], seed=7)
     src = str(tmp_path / "src")
     _write_files(pieces, src)
-    out = jobs.referral_traffic_stream(spark, src, load(spark, root, "pageviews"), str(tmp_path / "store"))
+    out = jobs.referral_traffic_stream(spark, src, load(spark, root, "pageviews"), str(tmp_path / "store"), files_per_batch=1)
     want = batch_referral.referral_traffic(spark, root, lo, hi)
     assert sorted(out.collect()) == sorted(want.collect())
 
@@ -64,7 +66,7 @@ def test_weekly_active_stream_within_error(spark, tmp_path):
     src = str(tmp_path / "src")
     _write_files(pv.randomSplit([1.0, 1.0], seed=3), src)
     out = {(r.week_end, r.session_channel_2): r.users
-           for r in jobs.weekly_active_stream(spark, src, str(tmp_path / "store")).collect()}
+           for r in jobs.weekly_active_stream(spark, src, str(tmp_path / "store"), files_per_batch=1).collect()}
     from readership.functions.dates import week_end
     base = pv.select(week_end("date").alias("w"), "session_channel_2", "user_id")
     exact = {(r.w, r.session_channel_2): r.n for r in
@@ -109,6 +111,37 @@ def test_stop_between_landing_and_result_loses_nothing(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(recount, "store_recount", stops_once)
     with pytest.raises(Exception):
-        jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store)
-    out = jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store)
+        jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store, files_per_batch=1)
+    out = jobs.subscriber_weekly_upsert(spark, str(src), pageviews, store, files_per_batch=1)
     assert sorted(map(repr, out.collect())) == sorted(map(repr, subscriber_weekly_active(spark, root).select(out.columns).collect()))
+
+
+@pytest.mark.parametrize("report,sql", [
+    (reports.daily_pageviews_stream, reports.DAILY_PAGEVIEWS_STREAM_SQL),
+    (reports.product_clicks_stream, reports.PRODUCT_CLICKS_STREAM_SQL),
+    (reports.referral_traffic_stream, reports.REFERRAL_TRAFFIC_STREAM_SQL),
+    (reports.subscriber_weekly_upsert, subscribers.SUBSCRIBER_WEEKLY_ACTIVE_SQL),
+])
+def test_stored_tables_are_streamed_whole(spark, report, sql):
+    assert_same(report(spark, data_root("odd")), duck(data_root("odd")), sql)
+
+
+def test_table_of_many_files_is_streamed(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    rows = load(spark, data_root("odd"), "pageviews")
+    rows.repartition(5).write.parquet(f"{root}/pageviews.parquet")
+    assert_same(reports.daily_pageviews_stream(spark, root), duck(data_root("odd")), reports.DAILY_PAGEVIEWS_STREAM_SQL)
+
+
+def test_compacted_log_keeps_the_latest_values(spark, tmp_path):
+    log = ChangeLog(str(tmp_path / "log"), "day string, n bigint", ["day"], ["n"])
+    assert log.latest(spark).count() == 0
+    log.compact(spark)
+    for batch, rows in enumerate([[("a", 1), ("b", 5), (None, 7)], [("a", 2)], [("b", 6), ("c", 1)]]):
+        land_batch(spark.createDataFrame(rows, "day string, n bigint"), log.path, batch)
+        if batch < 2:
+            log.compact(spark)
+            log.compact(spark)
+    # batches before the compaction are not read again, so a changed one makes no difference
+    land_batch(spark.createDataFrame([(None, 99)], "day string, n bigint"), log.path, 0)
+    assert sorted(map(tuple, log.latest(spark).collect()), key=repr) == [("a", 2), ("b", 6), ("c", 1), (None, 7)]
