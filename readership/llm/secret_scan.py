@@ -2,8 +2,9 @@
 
 Three patterns find secrets by their form: assignments to names such as ``password``, access
 key ids, and long hexadecimal runs. Random strings without such a form are told from ordinary
-identifiers by two character Markov models. Both are learned from labelled samples: how often
-a character follows another in random strings and in ordinary words. A long string is reported
+identifiers by two character Markov models. Both are learned from labelled samples of all
+documents, as secrets may be rare: how often a character follows another in random strings and
+in ordinary words. A long string is reported
 as ``random`` when its log-likelihood ratio reaches ``LEAST_RATIO``.
 
 Rules: positions count characters (code points), the end is exclusive. Matches of one pattern
@@ -27,8 +28,6 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 6
 #: Natural logarithm of how much likelier a random string must be.
 LEAST_RATIO = 12.0
-#: Documents from which the samples are taken, about.
-SAMPLE_DOCUMENTS = 20_000
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _SYMBOLS = 128
 
@@ -63,11 +62,10 @@ def _pair(string: Column, at: Column) -> Column:
 
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     """Strings with ``random``: the values that the patterns find, and ordinary long words."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    some = docs.select(text_of(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    every = docs.select(text_of(text).alias("text"))
     values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)))
-    random = some.select(F.explode(values).alias("string")).where(F.length("string") >= LEAST_VALUE)
-    words = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\w=:'\"])[A-Za-z]?[a-z_]{7,}(?=[\s.,])"), F.lit(0))).alias("string"))
+    random = every.select(F.explode(values).alias("string")).where(F.length("string") >= LEAST_VALUE)
+    words = every.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\w=:'\"])[A-Za-z]?[a-z_]{7,}(?=[\s.,])"), F.lit(0))).alias("string"))
     return random.withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False)))
 
 
