@@ -6,9 +6,10 @@ name of a group. Terms are whole lower-case words hashed to ``BUCKETS``; a docum
 each term once, so a long text is judged by what it says and not by its length.
 
 The model is fitted on a sample of at most ``SAMPLE_ROWS`` labelled documents, taken by a hash
-of their ids. Terms enter it when their presence tells the labels apart beyond chance, at most
-``TERMS`` of them, which bounds the model whatever the size of the corpus. Every document is scored, over
-its whole text.
+of their ids. Terms enter it when their presence tells the labels apart beyond chance, either
+in all texts or in those with another such term: the name of a group may say nothing alone, but
+much beside an insult. ``BUCKETS`` bounds the model whatever the size of the corpus. Every
+document is scored, over its whole text.
 
 Rules: a null text counts as the empty text and gets the score of a text without known terms;
 rows with a null label or id are not learned from. Without labels of both kinds nothing can
@@ -27,11 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readership.llm.rows import keep, slices, table, text_of, texts
+from readership.llm.rows import slices, table, text_of, texts
 
 BUCKETS = 1 << 20
 SAMPLE_ROWS = 20_000
-TERMS = 4096
 FACTORS = 8
 #: Least G statistic of a term against the labels; chance reaches it for one term in 100,000.
 LEAST_G = 20
@@ -100,10 +100,35 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, n_terms: int, epochs: int = 3
     return bias, w, v
 
 
-def _share(seen, expected):
-    """The part of the G statistic that one label adds."""
-    seen = F.col(seen) if isinstance(seen, str) else seen
-    return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+def _told(n: np.ndarray, hits: np.ndarray, rate: float) -> np.ndarray:
+    """G statistic of terms in ``n`` texts, ``hits`` of them toxic, where ``rate`` of all are."""
+    share = lambda seen, expected: seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return 2 * (share(hits, n * rate) + share(n - hits, n * (1 - rate)))
+
+
+def telling_terms(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Numbers of the terms that tell the labels apart, alone or beside one that does so alone.
+
+    Beside others a term has as many chances as there are others, so more is asked of it there.
+    """
+    terms, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    size = int(terms.max(initial=-1)) + 1
+
+    def told(terms: np.ndarray, hits: np.ndarray, rate: float, tries: int = 1) -> np.ndarray:
+        n, hits = np.bincount(terms, minlength=size), np.bincount(hits, minlength=size)
+        seen = np.flatnonzero(n)
+        return seen[_told(n[seen], hits[seen], rate) >= LEAST_G + 2 * np.log(tries)]
+
+    alone = told(terms, terms[toxic[doc] == 1], toxic.mean())
+    found = np.zeros(size, dtype=bool)
+    found[alone] = True
+    holds = np.flatnonzero(found[terms])
+    holds = holds[np.argsort(terms[holds], kind="stable")]
+    for some in np.split(doc[holds], np.flatnonzero(np.diff(terms[holds])) + 1):
+        hits = some[toxic[some] == 1]
+        if 0 < len(hits) < len(some):
+            found[told(np.concatenate([rows[i] for i in some]), np.concatenate([rows[i] for i in hits]), len(hits) / len(some), len(alone))] = True
+    return np.flatnonzero(found)
 
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -115,32 +140,26 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([hashed_terms(t) for t in texts(batch)], pa.list_(pa.int64()))], ["toxic", "terms"])
+                [batch.column(0), pa.array([hashed_terms(t) for t in texts(batch)], pa.list_(pa.int32()))], ["toxic", "terms"])
 
     chosen = docs.select(F.col(id).alias("id"), text_of(text).alias("text")).join(F.broadcast(sample), "id").select("toxic", "text")
-    chosen = keep(chosen.mapInArrow(terms, "toxic int, terms array<bigint>"))
-    total, toxic = chosen.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic or toxic == total:
+    chosen = chosen.mapInArrow(terms, "toxic int, terms array<int>").toArrow().combine_chunks()  # at most sample_rows
+    toxic = chosen.column("toxic").to_numpy()
+    if not toxic.any() or toxic.all():
         return None
-    counts = chosen.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
-    rate = toxic / total
-    told = counts.withColumn("g", 2 * (_share("hits", F.col("n") * rate) + _share(F.col("n") - F.col("hits"), F.col("n") * (1 - rate))))
-    told = told.where(F.col("g") >= LEAST_G).orderBy(F.desc("g"), "term").limit(TERMS)
-    known = np.array(sorted(r.term for r in told.select("term").collect()), dtype=np.int64)
+    lists = chosen.column("terms").combine_chunks()
+    words, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    rows = np.split(numbers.astype(np.int32), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+    known = words[telling_terms(rows, toxic)]
     index = np.full(BUCKETS, -1, dtype=np.int32)
     index[known] = np.arange(len(known))
-    picked = F.broadcast(told.select("term"))
-    some = chosen.withColumn("row", F.monotonically_increasing_id()).select("row", "toxic", F.explode_outer("terms").alias("term")).join(
-        picked.withColumn("known", F.lit(True)), "term", "left")
-    small = some.groupBy("row", "toxic").agg(F.sort_array(F.collect_list(F.when(F.col("known"), F.col("term")))).alias("terms"))
-    small = small.orderBy("row").toPandas()
-    bias, weights, vectors = fit([index[np.asarray(t, dtype=np.int64)] for t in small.terms], small.toxic.to_numpy(), len(known))
-    return Model(index, bias, weights, vectors)
+    small = [index[words[r]] for r in rows]
+    return Model(index, *fit([r[r >= 0] for r in small], toxic, len(known)))
 
 
 def score(docs: DataFrame, model: Model | None, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``score`` (0 to 1, higher: more likely toxic) of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS and TERMS bound its size
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS bounds its size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
