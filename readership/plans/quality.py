@@ -19,8 +19,8 @@ from readership.operators.attribution import clicks_per_pageview, product_events
 from readership.operators.kpis import monthly_sums
 from readership.session import store_path
 from readership.sources.schemas import DECLARED_DDL, SOURCES, declared_schema
-from readership.sources.sinks import refresh_partitions
 from readership.sources.tables import load, load_found, table_path
+from readership.sources.versioned import VersionedTable
 
 PAGEVIEW_TABLE = "pageviews_by_day"
 
@@ -149,6 +149,10 @@ def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> Da
     return schema_report(found)
 
 
+def pageviews_by_day(store: str) -> VersionedTable:
+    return VersionedTable(store, DECLARED_DDL["pageviews"], "date")
+
+
 def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: list | None = None) -> None:
     """Load pageview files into a table partitioned by ``date``.
 
@@ -160,15 +164,14 @@ def load_pageviews_by_day(spark: SparkSession, source: str, store: str, days: li
     df = spark.read.schema(declared_schema("pageviews")).parquet(source)
     if days is not None:
         df = df.where(F.col("date").isin(days))
-    refresh_partitions(df.hint("rebalance", "date"), store, "date")
+    pageviews_by_day(store).refresh(df.hint("rebalance", "date"), days)
 
 
 def pageview_daily_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the pageview files into the day-partitioned table and return the stored rows."""
     path = store or store_path(spark, root, PAGEVIEW_TABLE)
     load_pageviews_by_day(spark, table_path(root, "pageviews"), path)
-    cols = [f.name for f in declared_schema("pageviews").fields]
-    return spark.read.schema(DECLARED_DDL["pageviews"]).parquet(path).select(*cols)
+    return pageviews_by_day(path).read(spark)
 
 
 # Reference queries (DuckDB).

@@ -42,3 +42,8 @@ def date_range(column: str | Column, lo: dt.date, hi: dt.date) -> Column:
 def partition_scan(df: DataFrame, column: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Rows whose date column lies in ``[lo, hi]``; prunes partitions of partitioned tables."""
     return df.where(date_range(column, lo, hi))
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of a table's files, from the storage's listing alone."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")

@@ -10,6 +10,7 @@ from readership.plans import content, quality, subscribers
 from readership.plans.quality import SchemaMismatchError, source_schema_check
 from readership.sources.schemas import SOURCES
 from readership.sources.sinks import read_table, refresh_partitions
+from readership.sources.versioned import VersionedTable
 from tests.compare import data_root
 from tests.frames import D
 
@@ -27,13 +28,52 @@ def test_refresh_keeps_other_partitions_and_ignores_empty(spark, tmp_path):
     assert got == [(D(2022, 1, 2), 1), (D(2022, 1, 9), 3)]
 
 
+def test_versioned_partitions_change_in_one_step(spark, tmp_path, monkeypatch):
+    weeks = VersionedTable(str(tmp_path / "t"), "week_end date, v bigint", "week_end")
+    read = lambda: sorted(map(tuple, weeks.read(spark).collect()))
+    assert read() == [] and weeks.keys(spark) == set()
+    a, b, c = D(2022, 1, 2), D(2022, 1, 9), D(2022, 1, 16)
+    weeks.refresh(_weeks(spark, [(a, 1), (a, 2), (b, 3)]))
+    fresh = weeks.refresh(_weeks(spark, [(b, 4), (c, 5)]))
+    assert sorted(map(tuple, fresh.collect())) == [(b, 4), (c, 5)] and read() == [(a, 1), (a, 2), (b, 4), (c, 5)]
+    reader = weeks.read(spark)
+
+    # rows are written, but the run stops before the partitions change hands
+    with monkeypatch.context() as broken:
+        broken.setattr(VersionedTable, "_versions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            weeks.refresh(_weeks(spark, [(a, 9), (b, 9)]))
+    assert read() == [(a, 1), (a, 2), (b, 4), (c, 5)]
+
+    # without keys an empty result changes nothing; with a key it empties the partition
+    assert weeks.refresh(_weeks(spark, [])).count() == 0
+    weeks.refresh(_weeks(spark, [(a, 7)]), [a, c])
+    assert read() == [(a, 7), (b, 4)] and weeks.keys(spark) == {a, b, c}
+    assert sorted(map(tuple, reader.collect())) == [(a, 1), (a, 2), (b, 4), (c, 5)]  # an earlier reader keeps its version
+
+
+def test_emptied_sources_leave_no_rows_of_earlier_runs(spark, tmp_path):
+    root = tmp_path / "tables"
+    for name in ("entitlements", "pageviews"):
+        spark.read.parquet(f"{data_root('odd')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    hist, trends, monday = str(tmp_path / "h"), str(tmp_path / "t"), D(2022, 12, 26)
+    stored = subscribers.history_table(spark, str(root), store=hist)
+    refresh = lambda: subscribers.weekly_subscriber_refresh(spark, str(root), monday, history_store=hist, trends_store=trends)
+    assert refresh().count() > 0
+    spark.read.parquet(f"{data_root('odd')}/entitlements.parquet").limit(0).write.mode("overwrite").parquet(f"{root}/entitlements.parquet")
+    assert subscribers.subscriber_history(spark, str(root), monday, store=hist).count() == 0
+    assert stored.read(spark).count() > 0
+    assert refresh().count() == 0 and stored.read(spark).count() == 0
+    assert subscribers.subscriber_history_backfill(spark, str(root), D(2022, 12, 19), monday, store=hist).count() == 0
+
+
 def test_history_rerun_replaces_only_its_week(spark, tmp_path):
     root = data_root("odd")
     store = str(tmp_path / "history")
     first = subscribers.subscriber_history(spark, root, D(2022, 12, 19), store=store).count()
     subscribers.subscriber_history(spark, root, D(2022, 12, 26), store=store)
     again = subscribers.subscriber_history(spark, root, D(2022, 12, 26), store=store).count()
-    stored = read_table(spark, store, subscribers.HISTORY_DDL)
+    stored = subscribers.history_table(spark, root, store=store).read(spark)
     per_week = {r.week_end: r["count"] for r in stored.groupBy("week_end").count().collect()}
     assert per_week.get(D(2022, 12, 18), 0) == first and per_week[D(2022, 12, 25)] == again > 0
     assert set(per_week) <= {D(2022, 12, 18), D(2022, 12, 25)}
@@ -43,7 +83,7 @@ def test_refresh_is_empty_on_other_weekdays(spark, tmp_path):
     store = str(tmp_path / "trends")
     out = subscribers.weekly_subscriber_refresh(spark, data_root("sf0.001"), D(2022, 12, 27),
                                                 history_store=str(tmp_path / "h"), trends_store=store)
-    assert out.count() == 0 and read_table(spark, store) is None
+    assert out.count() == 0 and not os.path.exists(store)
 
 
 def test_backfill_resumes_and_matches_single_runs(spark, tmp_path):
@@ -96,13 +136,13 @@ def test_refresh_is_safe_to_rerun_after_a_stop(spark, tmp_path):
     root = data_root("odd")
     hist, trends = str(tmp_path / "h"), str(tmp_path / "t")
     # a run that stopped after its first write: only the history partition is stored
-    subscribers.store_history(spark, root, D(2022, 12, 26), store=hist)
+    subscribers.subscriber_history(spark, root, D(2022, 12, 26), store=hist)
     out = subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 26), history_store=hist, trends_store=trends)
     first = sorted(out.collect())
     again = sorted(subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 26), history_store=hist,
                                                          trends_store=trends).collect())
     subscribers.weekly_subscriber_refresh(spark, root, D(2022, 12, 19), history_store=hist, trends_store=trends)
-    stored = read_table(spark, trends, subscribers.TRENDS_DDL)
+    stored = VersionedTable(trends, subscribers.TRENDS_DDL, "week_end").read(spark)
     assert first and first == again
     week = stored.where(F.col("week_end") == F.lit(D(2022, 12, 25))).select(*subscribers.TRENDS_COLUMNS)
     assert sorted(week.collect()) == first
@@ -124,7 +164,7 @@ def test_trends_backfill_resumes(spark, tmp_path):
 def test_history_on_another_weekday_writes_nothing(spark, tmp_path):
     store = str(tmp_path / "history")
     out = subscribers.subscriber_history(spark, data_root("odd"), D(2022, 12, 27), store=store)
-    assert out.count() == 0 and read_table(spark, store) is None
+    assert out.count() == 0 and not os.path.exists(store)
 
 
 def test_rejects_are_stored_as_quarantine(spark, tmp_path):
