@@ -47,30 +47,39 @@ def in_days(column: str, lo: dt.date | None, hi: dt.date | None) -> Column:
     return F.col(column).between(F.lit(lo), F.lit(hi))
 
 
+def event_rows(events: DataFrame, pattern: str = PRODUCT_CLICK) -> DataFrame:
+    """What the landing reports need of each event: ids, URL and its number of product clicks."""
+    return events.select("date", "pageview_id", "agent_id", F.col("url.raw").alias("url_raw"),
+                         click_counts(events, pattern).alias("num_pclicks"))
+
+
 def join_pageviews(events: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Each (event, pageview) pair with equal pageview id and day; repeats multiply."""
-    ev = events.select("date", "pageview_id", "agent_id", F.col("url.raw").alias("url_raw"))
+    """Each (event row, pageview) pair with equal pageview id and day; repeats multiply."""
     pv = pageviews.select("date", "pageview_id", "session_index", "agent_day_session_pageview_index",
                           "session_channel_3")
-    return ev.join(pv, ["date", "pageview_id"], "inner")
+    return events.drop("num_pclicks").join(pv, ["date", "pageview_id"], "inner")
 
 
-def session_landing(rows: DataFrame, session: list[str] = SESSION) -> DataFrame:
-    """Add ``first_session_pv`` and ``first_session_url`` of each row's session.
+def landing_order() -> Column:
+    """Orders the rows of a session; ``p`` and ``u`` of the least one are its landing pageview and URL.
 
     The landing row has the least in-session position, then the earliest day, then the
-    least pageview id, then the least URL with NULL last. A NULL agent is one session key.
+    least pageview id, then the least URL with NULL last.
     """
-    order = F.struct(
+    return F.struct(
         F.col("agent_day_session_pageview_index").alias("i"), F.col("date").alias("d"),
         F.col("pageview_id").alias("p"), F.col("url_raw").isNull().alias("n"), F.col("url_raw").alias("u"),
     )
+
+
+def session_landing(rows: DataFrame, session: list[str] = SESSION) -> DataFrame:
+    """Add ``first_session_pv`` and ``first_session_url`` of each row's session. A NULL agent is one session key."""
     keyed = [F.col(k).isNull().alias(f"__null_{k}") for k in session]
     keyed += [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__key_{k}") for k in session]
     key_cols = [f"__null_{k}" for k in session] + [f"__key_{k}" for k in session]
     with_key = rows.select("*", *keyed)
     first = (with_key.groupBy(*key_cols)
-                     .agg(F.min(order).alias("__first"))
+                     .agg(F.min(landing_order()).alias("__first"))
                      .select(*key_cols, F.col("__first.p").alias("first_session_pv"),
                              F.col("__first.u").alias("first_session_url")))
     return with_key.join(first, key_cols, "inner").drop(*key_cols)
@@ -86,12 +95,16 @@ def click_counts(events: DataFrame, pattern: str = PRODUCT_CLICK) -> Column:
     return count_matching("interactions", ELEMENT_NAME, pattern)
 
 
+def sum_clicks(rows: DataFrame) -> DataFrame:
+    """Clicks per (date, pageview_id) of event rows; only positive counts appear."""
+    return (rows.groupBy("date", "pageview_id")
+                .agg(F.sum("num_pclicks").cast("bigint").alias("num_pclicks"))
+                .where(F.col("num_pclicks") > 0))
+
+
 def clicks_per_pageview(events: DataFrame, pattern: str = PRODUCT_CLICK) -> DataFrame:
-    """Outbound product clicks per (date, pageview_id); only positive counts appear."""
-    return (events.select("date", "pageview_id", click_counts(events, pattern).alias("n"))
-                  .groupBy("date", "pageview_id")
-                  .agg(F.sum("n").cast("bigint").alias("num_pclicks"))
-                  .where(F.col("num_pclicks") > 0))
+    """Outbound product clicks per (date, pageview_id) of events; only positive counts appear."""
+    return sum_clicks(events.select("date", "pageview_id", click_counts(events, pattern).alias("num_pclicks")))
 
 
 def channel_traffic(rows: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -116,10 +129,18 @@ def product_window(events: DataFrame, pageviews: DataFrame, lo: dt.date | None,
 def referral_rows(events: DataFrame, pageviews: DataFrame, lo: dt.date | None, hi: dt.date | None,
                   pageview_filter: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Attributed rows and click rows of the product site's events in ``[lo, hi]``."""
-    shared_dir(events.sparkSession)
     ev, pv = product_window(events, pageviews, lo, hi)
     if pageview_filter is not None:
         pv = pv.where(pageview_filter)
-    landed = session_landing(join_pageviews(ev, pv).checkpoint())
-    rows = landed.withColumn("session_channel_4", refine_channel())
-    return rows, clicks_per_pageview(ev)
+    landed, clicks = landed_with_clicks(ev, pv)
+    return landed.withColumn("session_channel_4", refine_channel()), clicks
+
+
+def landed_with_clicks(events: DataFrame, pageviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Joined rows with their session's landing row, and clicks per (date, pageview_id).
+
+    The nested events are read once: their few columns in use are kept for both results.
+    """
+    shared_dir(events.sparkSession)
+    rows = event_rows(events).checkpoint()
+    return session_landing(join_pageviews(rows, pageviews).checkpoint()), sum_clicks(rows)

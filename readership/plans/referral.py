@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readership.functions.arith import ratio
 from readership.functions.dates import as_date
 from readership.operators.attribution import (
-    channel_traffic, clicks_per_pageview, join_pageviews, product_events,
-    product_window, referral_rows, refine_channel, session_landing,
+    channel_traffic, clicks_per_pageview, event_rows, join_pageviews, landed_with_clicks, product_events,
+    product_window, referral_rows, refine_channel, session_landing, sum_clicks,
 )
 from readership.session import shared_dir
 from readership.sources.tables import load
@@ -25,7 +25,7 @@ def landed_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """Every (product-site event, pageview) pair with its session's landing pageview and URL."""
     shared_dir(spark)
     ev = product_events(load(spark, root, "page_events"))
-    return session_landing(join_pageviews(ev, load(spark, root, "pageviews")).checkpoint())
+    return session_landing(join_pageviews(event_rows(ev), load(spark, root, "pageviews")).checkpoint())
 
 
 def session_landing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +71,7 @@ def landing_summary(rows: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def landing_url_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, pageviews and outbound product clicks brought by each landing URL, over all events."""
-    events = product_events(load(spark, root, "page_events"))
-    return landing_summary(landed_pageviews(spark, root), clicks_per_pageview(events))
+    return landing_summary(*landed_with_clicks(product_events(load(spark, root, "page_events")), load(spark, root, "pageviews")))
 
 
 def landing_page_engagement(spark: SparkSession, root: str, lo: dt.date | str = REFERRAL_LO,
@@ -145,8 +144,10 @@ def referral_fanout_check(spark: SparkSession, root: str, lo: dt.date | str = RE
     """
     events, pageviews = product_window(load(spark, root, "page_events"), load(spark, root, "pageviews"),
                                        as_date(lo), as_date(hi))
+    shared_dir(spark)
+    events = event_rows(events).select("date", "pageview_id", "num_pclicks").checkpoint()
     rows = join_pageviews(events, pageviews).groupBy("date", "pageview_id").agg(F.count("*").alias("n"))
-    clicks = clicks_per_pageview(events).withColumnRenamed("date", "click_date")
+    clicks = sum_clicks(events).withColumnRenamed("date", "click_date")
     own = F.when(F.col("click_date") == F.col("date"), F.col("num_pclicks"))
     days = (rows.join(clicks, "pageview_id", "left").groupBy("date")
                 .agg(F.sum("n").alias("row_count"), F.count_distinct("pageview_id").alias("pageviews"),
@@ -168,6 +169,29 @@ def refined_channel_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
                      F.count_distinct("first_session_url").alias("landing_urls")))
 
 
+def related_pages(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """For every page, the ``most`` pages that were opened in the same sessions most often.
+
+    A page is the URL without query and fragment. ``share`` is the part of the page's sessions that
+    also had the related page. Pages that occur together equally often are ranked by name.
+
+    A session counts for each pair of its pages, so its pages are joined with themselves. Only distinct
+    pages take part, which keeps long automated sessions from repeating pairs.
+    """
+    rows = join_pageviews(event_rows(product_events(load(spark, root, "page_events"))), load(spark, root, "pageviews"))
+    page = F.regexp_extract("url_raw", r"^[^?#]*", 0).alias("page")
+    shared_dir(spark)
+    opened = (rows.where("agent_id is not null and url_raw is not null").select("agent_id", "session_index", page)
+                  .distinct().checkpoint())
+    sessions = opened.groupBy("page").agg(F.count("*").alias("sessions"))
+    together = (opened.join(opened.withColumnRenamed("page", "related_page"), ["agent_id", "session_index"])
+                      .where("page <> related_page").groupBy("page", "related_page").agg(F.count("*").alias("sessions_together")))
+    order = Window.partitionBy("page").orderBy(F.desc("sessions_together"), "related_page")
+    ranked = together.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= most)
+    return ranked.join(sessions, "page").select(
+        "page", "rank", "related_page", "sessions_together", ratio("sessions_together", "sessions").alias("share"))
+
+
 # Reference queries (DuckDB).
 
 _EVENTS_SQL = """
@@ -314,3 +338,18 @@ FROM a LEFT JOIN k ON k.first_session_url IS NOT DISTINCT FROM a.first_session_u
 
 REFERRAL_TRAFFIC_SQL = _referral_sql("")
 PARENT_REFERRAL_TRAFFIC_SQL = _referral_sql("AND p.session_channel_2 = 'Parent Site Referral'")
+
+RELATED_PAGES_SQL = f"""
+WITH {_LANDED_SQL},
+o AS (
+  SELECT DISTINCT agent_id, session_index, regexp_replace(url_raw, '[?#].*$', '', 's') AS page
+  FROM l WHERE agent_id IS NOT NULL AND url_raw IS NOT NULL),
+s AS (SELECT page, count(*) AS sessions FROM o GROUP BY 1),
+t AS (
+  SELECT a.page, b.page AS related_page, count(*) AS sessions_together
+  FROM o a JOIN o b ON a.agent_id = b.agent_id AND a.session_index = b.session_index AND a.page <> b.page GROUP BY 1, 2)
+SELECT t.page, row_number() OVER (PARTITION BY t.page ORDER BY sessions_together DESC, related_page) AS rank,
+  related_page, sessions_together, CAST(sessions_together AS DOUBLE) / sessions AS share
+FROM t JOIN s ON s.page = t.page
+QUALIFY rank <= 10
+"""

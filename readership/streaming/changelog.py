@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readership.sources.sinks import read_table
@@ -40,25 +40,31 @@ def session_conf(spark: SparkSession, key: str, value) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def run_update_log(aggregate: DataFrame, changes: ChangeLog, checkpoint: str, state_partitions: int | None = None) -> None:
+def run_update_log(aggregate: DataFrame, changes: ChangeLog, checkpoint: str, state_partitions: int | None = None,
+                   sort: str | None = None, compact: bool = True) -> None:
     """Run a streaming aggregation over all available input, appending each batch's updates.
 
+    With ``sort``, each batch's rows are sorted by that column, so that reads of some of its values skip the rest.
+    A log that is only read that way needs no compaction.
+
     ``state_partitions`` sets the number of state-store partitions when the checkpoint is
     first created (Spark keeps it for the life of the checkpoint); by default the
     session's ``spark.sql.shuffle.partitions`` is used.
     """
     def append(updated: DataFrame, batch_id: int) -> None:
-        land_batch(updated, changes.path, batch_id)
+        land_batch(updated, changes.path, batch_id, sort)
 
     spark = aggregate.sparkSession
     with session_conf(spark, "spark.sql.shuffle.partitions", state_partitions):
         query = (aggregate.writeStream.outputMode("update").foreachBatch(append)
                           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()  # the query took over the setting when it started
-    changes.compact(spark)
+    if compact:
+        changes.compact(spark)
 
 
-def _last_batch(rows: DataFrame | None) -> int:
+def last_batch(rows: DataFrame | None) -> int:
+    """The highest batch number of stored rows, -1 if there are none."""
     last = rows.agg(F.max(BATCH)).first()[0] if rows is not None else None
     return -1 if last is None else last
 
@@ -75,14 +81,24 @@ class ChangeLog:
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         return read_table(spark, path, f"{self.ddl}, {BATCH} long")
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """For each key, the values written by the latest batch that updated it."""
+    def changed(self, spark: SparkSession, column: str, since: int) -> tuple[list, int]:
+        """The values of ``column`` that batches after ``since`` have updated, and the last batch."""
+        log = self._read(spark, self.path)
+        if log is None:
+            return [], since
+        news = log.where(F.col(BATCH) > since)
+        return sorted(r[0] for r in news.select(column).distinct().collect()), max(since, last_batch(news))
+
+    def latest(self, spark: SparkSession, rows: Column | None = None) -> DataFrame:
+        """For each key, the values written by the latest batch that updated it; on demand only of some ``rows``."""
         log, stored = self._read(spark, self.path), self._read(spark, f"{self.path}-compacted")
         if log is None:
             return spark.createDataFrame([], self.ddl)
-        last = _last_batch(stored)
+        last = last_batch(stored)
         if last >= 0:
             log = log.where(F.col(BATCH) > last).unionByName(stored.where(F.col(BATCH) == last))
+        if rows is not None:
+            log = log.where(rows)
         return log.groupBy(*self.keys).agg(*[F.max_by(v, BATCH).alias(v) for v in self.values])
 
     def compact(self, spark: SparkSession) -> None:
@@ -90,6 +106,6 @@ class ChangeLog:
 
         Later reads start from there. Older files stay, but are not read again.
         """
-        last = _last_batch(self._read(spark, self.path))
-        if last > _last_batch(self._read(spark, f"{self.path}-compacted")):
+        last = last_batch(self._read(spark, self.path))
+        if last > last_batch(self._read(spark, f"{self.path}-compacted")):
             land_batch(self.latest(spark), f"{self.path}-compacted", last)

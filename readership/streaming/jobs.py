@@ -7,9 +7,10 @@ a job again with the same folders resumes after the last committed batch.
 * Daily pageviews, daily product clicks and weekly active users are stateful streaming
   aggregations (deduplication state or sketches) written as change logs
   (:mod:`readership.streaming.changelog`).
-* The referral report and the weekly subscriber counts depend on rows of other days or
-  weeks, so they land each batch and recount what it affected
+* The weekly subscriber counts land each batch and recount the weeks that it affected
   (:mod:`readership.streaming.recount`).
+* The referral report also depends on rows of other days. A stateful aggregation keeps a table of
+  sessions, which tells the days that new rows change.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 
 from readership.functions.dates import week_end
 from readership.operators.attribution import (
-    channel_traffic, click_counts, join_pageviews, product_events, refine_channel, session_landing,
+    click_counts, event_rows, join_pageviews, landing_order, product_events, refine_channel, sum_clicks,
 )
 from readership.operators.audience import DEFAULT_RSD, active_users
 from readership.operators.entitlements import PRODUCT, classify_entitlements
 from readership.plans.weekly import SERIES, TOTAL_LABELS
 from readership.sources.schemas import declared_schema
 from readership.sources.sinks import read_table
-from readership.streaming.changelog import ChangeLog, run_update_log
-from readership.streaming.recount import BATCH, RecountSink, file_stream, land_batch, latest_rows, run_available
+from readership.streaming.changelog import ChangeLog, last_batch, run_update_log
+from readership.streaming.recount import (
+    BATCH, RecountSink, file_stream, land_batch, latest_rows, run_available, store_recount,
+)
 
 
 def _paths(store: str, name: str) -> tuple[str, str, str]:
@@ -136,59 +139,68 @@ def weekly_active_stream(spark: SparkSession, source: str, store: str, files_per
 # -- referral traffic by refined channel (exact) ----------------------------------------
 
 REFERRAL_DDL = "date date, session_channel_4 string, num_pv bigint, num_pclicks bigint"
-SESSION_KEY = ["__anull", "__akey", "session_index"]
+LANDED_DDL = ("date date, pageview_id string, agent_id string, url_raw string, session_index bigint, "
+              "agent_day_session_pageview_index bigint, session_channel_3 string, num_pclicks bigint")
+SESSION_KEY = "to_json(struct(agent_id, session_index))"
+
 
+def session_table(store: str) -> ChangeLog:
+    """For each day, the sessions and pageview ids with rows on it: landing URL and clicks as last updated."""
+    return ChangeLog(f"{store}/referral_traffic/sessions", "date date, kind string, key string, first_session_url string, num_pclicks bigint",
+                     ["date", "kind", "key"], ["first_session_url", "num_pclicks"])
 
-def _session_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("__anull", F.col("agent_id").isNull()).withColumn(
-        "__akey", F.coalesce(F.col("agent_id"), F.lit("")))
+
+def _session_updates(landed: DataFrame) -> DataFrame:
+    """Running landing URL, days and clicks of sessions and pageview ids, one row per day.
+
+    Rows without a day are clicks, which count on every day that has their pageview id.
+    """
+    pageview = F.struct(F.lit("pageview").alias("kind"), F.col("pageview_id").alias("key"))
+    session = F.struct(F.lit("session").alias("kind"), F.expr(SESSION_KEY).alias("key"))
+    keys = F.when(F.col("date").isNull(), F.array(pageview)).otherwise(F.array(pageview, session))
+    keyed = landed.select("date", "num_pclicks", landing_order().alias("landing"), F.explode(keys).alias("k"))
+    first = F.min(F.when(F.col("date").isNotNull(), F.col("landing")))
+    known = keyed.groupBy("k.kind", "k.key").agg(
+        first.alias("landing"), F.collect_set("date").alias("days"), F.sum("num_pclicks").alias("num_pclicks"))
+    return known.select(F.explode("days").alias("date"), "kind", "key", F.col("landing.u").alias("first_session_url"), "num_pclicks")
 
 
 def referral_traffic_stream(spark: SparkSession, source: str, pageviews: DataFrame, store: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """The refined-channel report kept current from a tracker-event file stream.
 
-    ``pageviews`` is the static channel table. Each micro-batch lands its joined rows and
-    its click rows under its batch id. A batch affects the days of its own rows, every day
-    holding a row of a session it touched (the session's landing row may change) and every
-    day holding a pageview whose clicks it adds; only those days are recounted.
+    ``pageviews`` is the static channel table. New events are joined to the pageviews of their days and
+    landed. A stateful aggregation then updates the sessions and pageview ids that they touch, and no
+    others: a late event may give a session another landing URL, or a pageview more clicks, and either
+    changes every day that has rows of it. Only those days are counted anew, from their own rows.
     """
     land, result, ckpt = _paths(store, "referral_traffic")
-    clicks_land = f"{store}/referral_traffic/clicks"
-    clicks_ddl = "date date, pageview_id string, num_pclicks bigint, _batch long"
-
-    def landed_clicks() -> DataFrame:
-        df = read_table(spark, clicks_land, clicks_ddl)
-        return df if df is not None else spark.createDataFrame([], clicks_ddl)
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        ev = product_events(batch)
-        clicks = (ev.select("date", "pageview_id", click_counts(ev).alias("num_pclicks"))
-                    .where(F.col("num_pclicks") > 0))
-        land_batch(clicks, clicks_land, batch_id, "pageview_id")
-        days = [r[0] for r in ev.select("date").distinct().collect()]
-        return join_pageviews(ev, pageviews.where(_in("date", days)))
-
-    def affected(landed: DataFrame, this_batch: DataFrame, days: list, batch_id: int) -> list:
-        sessions = _session_key(this_batch).select(*SESSION_KEY).distinct()
-        by_session = _session_key(landed).join(sessions, SESSION_KEY, "left_semi").select("date")
-        ids = landed_clicks().where(F.col(BATCH) == F.lit(batch_id)).select("pageview_id").distinct()
-        by_clicks = landed.join(ids, "pageview_id", "left_semi").select("date")
-        more = by_session.union(by_clicks).distinct().collect()
-        return sorted(set(days) | {r[0] for r in more})
-
-    def recount(scope: DataFrame, days: list, landed: DataFrame) -> DataFrame:
-        rows = _session_key(landed)
-        sessions = _session_key(scope).select(*SESSION_KEY).distinct()
-        session_rows = rows.join(sessions, SESSION_KEY, "left_semi").drop("__anull", "__akey")
-        attributed = (session_landing(session_rows).where(_in("date", days))
-                      .withColumn("session_channel_4", refine_channel()))
-        clicks = (landed_clicks().drop(BATCH).groupBy("date", "pageview_id")
-                                 .agg(F.sum("num_pclicks").alias("num_pclicks")))
-        return channel_traffic(attributed, clicks)
-
-    sink = RecountSink(land, result, "date", prepare, recount, affected)
-    run_available(file_stream(spark, source, declared_schema("page_events"), files_per_batch), sink, ckpt)
+    def land_events(batch: DataFrame, batch_id: int) -> None:
+        events = event_rows(product_events(batch))
+        days = [r[0] for r in events.select("date").distinct().collect()]
+        rows = join_pageviews(events, pageviews.where(_in("date", days)))
+        clicks = sum_clicks(events).select("pageview_id", "num_pclicks")
+        land_batch(rows.unionByName(clicks, allowMissingColumns=True), land, batch_id, "date")
+
+    run_available(file_stream(spark, source, declared_schema("page_events"), files_per_batch), land_events, ckpt)
+    landed = read_table(spark, land, LANDED_DDL)
+    if landed is None:
+        return spark.createDataFrame([], REFERRAL_DDL)
+    sessions = session_table(store)
+    updates = _session_updates(file_stream(spark, land, landed.schema))
+    run_update_log(updates, sessions, f"{ckpt}-sessions", state_partitions, sort="date", compact=False)
+
+    days, last = sessions.changed(spark, "date", since=last_batch(read_table(spark, result, f"{BATCH} long")))
+    if days:
+        now = sessions.latest(spark, _in("date", days))
+        landing = now.where("kind = 'session'").select("date", "key", "first_session_url")
+        clicks = now.where("kind = 'pageview'").select("date", F.col("key").alias("pageview_id"), "num_pclicks")
+        rows = landed.where(_in("date", days)).drop("num_pclicks").withColumn("key", F.expr(SESSION_KEY))
+        counts = (rows.join(landing, ["date", "key"]).join(clicks, ["date", "pageview_id"])
+                      .groupBy("date", refine_channel().alias("session_channel_4"))
+                      .agg(F.count_distinct("pageview_id").alias("num_pv"), F.sum("num_pclicks").alias("num_pclicks")))
+        store_recount(spark, counts, result, "date", days, last)
     return read_result(spark, store, "referral_traffic", ["date", "session_channel_4", "num_pv", "num_pclicks"],
                        REFERRAL_DDL)
 
@@ -206,7 +218,7 @@ def subscriber_weekly_upsert(spark: SparkSession, source: str, pageviews: DataFr
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         return classify_entitlements(batch, product).withColumn("week_end", week_end("dt"))
 
-    def recount(landed: DataFrame, weeks: list, _all: DataFrame) -> DataFrame:
+    def recount(landed: DataFrame, weeks: list) -> DataFrame:
         days = [week - dt.timedelta(days=back) for week in weeks for back in range(7)]
         ut = landed.select("user_type", "pageview_id", "dt").distinct()
         pv = pageviews.where(_in("date", days)).select("date", "pageview_id", "user_id", "session_channel_2")

@@ -8,8 +8,7 @@ state cannot be reduced to a running aggregate:
    later reads by key; rewriting a batch id replaces its own files, so a batch replayed
    after a failure lands once;
 2. the key values (days or weeks) the batch touched are read back from its partition;
-3. the report is recounted from the landed rows of those keys (``recount`` also
-   receives all landed rows, for reports whose keys depend on rows of other keys);
+3. the report is recounted from the landed rows of those keys;
 4. the recounted rows are written to the result table as the partition of the batch id.
    Nothing stored earlier is rewritten, so a stop at any moment loses no rows; a read takes
    each key's rows from its latest batch.
@@ -61,14 +60,12 @@ class RecountSink:
 
     def __init__(self, land_path: str, result_path: str, key: str,
                  prepare: Callable[[DataFrame, int], DataFrame],
-                 recount: Callable[[DataFrame, list, DataFrame], DataFrame],
-                 affected: Callable[[DataFrame, DataFrame, list, int], list] | None = None):
+                 recount: Callable[[DataFrame, list], DataFrame]):
         self.land_path = land_path
         self.result_path = result_path
         self.key = key
         self.prepare = prepare
         self.recount = recount
-        self.affected = affected
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,15 +76,11 @@ class RecountSink:
         landed = read_table(spark, self.land_path, schema)
         if landed is None:
             return
-        this_batch = landed.where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
-        touched = [r[0] for r in this_batch.select(self.key).distinct().collect()]
-        if self.affected is not None:
-            touched = self.affected(landed.drop(BATCH), this_batch, touched, batch_id)
-        touched = [k for k in touched if k is not None]
-        if not touched:
-            return
-        scope = landed.drop(BATCH).where(F.col(self.key).isin(touched))
-        store_recount(spark, self.recount(scope, touched, landed.drop(BATCH)), self.result_path, self.key, touched, batch_id)
+        touched = [r[0] for r in landed.where(F.col(BATCH) == F.lit(batch_id)).select(self.key).distinct().collect()
+                   if r[0] is not None]
+        if touched:
+            scope = landed.drop(BATCH).where(F.col(self.key).isin(touched))
+            store_recount(spark, self.recount(scope, touched), self.result_path, self.key, touched, batch_id)
 
 
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:

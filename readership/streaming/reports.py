@@ -48,7 +48,7 @@ def weekly_active_stream(spark: SparkSession, root: str, store: str | None = Non
 def referral_traffic_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Referral traffic by refined channel, kept current from tracker-event files."""
     return jobs.referral_traffic_stream(spark, _files(root, "page_events"), load(spark, root, "pageviews"),
-                                        store or _fresh_store(spark))
+                                        store or _fresh_store(spark), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def subscriber_weekly_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

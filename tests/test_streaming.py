@@ -1,5 +1,6 @@
 """Streaming jobs: the final state equals the batch report, and a restart does not double count."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -60,6 +61,29 @@ def test_referral_stream_matches_batch_report(spark, tmp_path):
     assert sorted(out.collect()) == sorted(want.collect())
 
 
+def test_referral_stream_touches_only_changed_sessions(spark, tmp_path):
+    """A late event moves its session to another channel on all its days; other sessions are not read again."""
+    day = lambda n: D(2022, 3, n)
+    pageviews = table(spark, "pageviews", [(day(n), f"p{user}{n}", user, 1, n, "Email", "Email", "Other") for user in "abc" for n in (1, 2, 3)])
+
+    def event(user, n, url, clicks=0):
+        click = {"module": {"element": {"name": "outbound_product_link"}}}
+        return (dt.datetime(2022, 3, n, 12), f"p{user}{n}", user, "gearlab-web", (url,), [click] * clicks)
+
+    src, store = str(tmp_path / "src"), str(tmp_path / "store")
+    first = table(spark, "page_events", [event(user, n, "/home", 1) for user in "abc" for n in (2, 3)])
+    late = table(spark, "page_events", [event("a", 1, "/x?the-morning")])
+    _write_files([first], src)
+    run = lambda: sorted(map(tuple, jobs.referral_traffic_stream(spark, src, pageviews, store).collect()))
+    assert run() == [(day(2), "Other", 3, 3), (day(3), "Other", 3, 3)]
+    _write_files([first, late], src)
+    assert run() == [(day(1), "The Morning", 1, None), (day(2), "Other", 2, 2), (day(2), "The Morning", 1, 1),
+                     (day(3), "Other", 2, 2), (day(3), "The Morning", 1, 1)]
+    updates = spark.read.parquet(jobs.session_table(store).path).where("_batch = 1")
+    assert {(r.kind, r.key) for r in updates.collect()} == {("session", '{"agent_id":"a","session_index":1}'), ("pageview", "pa1")}
+    assert run() == run()
+
+
 def test_weekly_active_stream_within_error(spark, tmp_path):
     root = data_root("sf0.001")
     pv = load(spark, root, "pageviews")
