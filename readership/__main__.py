@@ -11,10 +11,10 @@ import argparse
 import inspect
 import sys
 
-from readership.plans import content, monthly, quality, referral, scorecard, subscribers, weekly, weekly_review
+from readership.plans import content, facts, monthly, quality, referral, scorecard, subscribers, summaries, weekly, weekly_review
 from readership.session import build_session
 
-MODULES = (weekly, weekly_review, subscribers, referral, content, monthly, scorecard, quality)
+MODULES = (weekly, weekly_review, subscribers, referral, content, monthly, scorecard, quality, summaries, facts)
 
 
 def reports() -> dict:
@@ -24,8 +24,8 @@ def reports() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 out[name] = fn
     return out
 
@@ -41,6 +41,8 @@ def typed_params(fn, pairs: list[str]) -> dict:
         default = defaults[name]
         if isinstance(default, bool):
             out[name] = value.strip().lower() in ("1", "true", "yes")
+        elif isinstance(default, tuple):
+            out[name] = tuple(value.split(","))
         elif isinstance(default, int):
             out[name] = int(value)
         elif isinstance(default, float):

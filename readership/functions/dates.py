@@ -65,8 +65,8 @@ def previous_month(as_of: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def history_scope(as_of: dt.date) -> tuple[dt.date, dt.date]:
-    """``[1 January of last year, first day of the current month)``."""
-    return dt.date(as_of.year - 1, 1, 1), month_start(as_of)
+    """The year of the last complete month so far, and the year before it, as ``[start, end)``."""
+    return dt.date(previous_month(as_of)[0].year - 1, 1, 1), month_start(as_of)
 
 
 def year_month(date: str | Column) -> list[Column]:

@@ -1,14 +1,14 @@
 """Distinct active users per period with labelled totals.
 
-``active_users`` counts distinct users for every subset of the segment dimensions in a
-single aggregation (grouping sets), instead of one scan and aggregate per subset. A
-total row carries its label (e.g. ``'All Channels'``) in place of the dimension, chosen
-by ``grouping()``, so a stored value that happens to equal a label stays its own group
-and a NULL dimension value stays NULL while still counting in the totals.
-
-Distinct counts are partially aggregated on the map side: each task keeps one row per
-(period, segment, user), so a single heavy user or segment never sends all of its rows
-through one shuffle partition.
+``active_users`` counts distinct users for every subset of the segment dimensions. A total row
+carries its label (e.g. ``'All Channels'``) in place of the dimension. Which dimensions a row rolls
+up is kept apart from their values, so a stored value that happens to equal a label stays its own
+group, and a NULL dimension value stays NULL while still counting in the totals.
+
+Exact counts first gather the segments in which a user was seen in a period, combined on the map
+side, so a heavy user never sends all rows through one shuffle partition. The user then counts once in
+each of these segments and totals. So the raw rows are neither multiplied nor sorted by user for
+each total. Estimates merge sketches over grouping sets instead.
 """
 
 from __future__ import annotations
@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 DEFAULT_RSD = 0.01  # relative standard deviation of the HyperLogLog++ estimate
 
 
-def distinct_users(user: str, exact: bool = True, rsd: float = DEFAULT_RSD) -> Column:
-    """Exact or estimated number of distinct non-NULL ``user`` values (0 for none)."""
-    if exact:
-        return F.count_distinct(F.col(user))
-    return F.approx_count_distinct(F.col(user), rsd)
-
-
 def active_users(
     df: DataFrame,
     period: str,
@@ -37,21 +30,32 @@ def active_users(
     exact: bool = True,
     rsd: float = DEFAULT_RSD,
     value: str = "sub_count",
-    extra: dict[str, Column] | None = None,
+    count: Column | None = None,
 ) -> DataFrame:
-    """Distinct ``user`` per ``period`` for every subset of ``dims``.
+    """Distinct non-NULL ``user`` per ``period`` for every subset of ``dims`` (0 for none).
 
-    ``labels[i]`` replaces ``dims[i]`` in rows where that dimension is rolled up.
-    ``extra`` adds further aggregates computed over the same grouping sets.
+    ``labels[i]`` replaces ``dims[i]`` in rows where that dimension is rolled up. ``count`` replaces
+    the aggregate that counts users, for rows that hold them in another form.
     """
-    sets = [[period, *c] for k in range(len(dims), -1, -1) for c in combinations(dims, k)]
-    aggs = [distinct_users(user, exact, rsd).alias(value)]
-    aggs += [col.alias(name) for name, col in (extra or {}).items()]
-    aggs += [F.grouping(d).alias(f"__g{i}") for i, d in enumerate(dims)]
-    grouped = df.groupingSets(sets, period, *dims).agg(*aggs)
-    out = [F.col(period)]
-    for i, (d, label) in enumerate(zip(dims, labels)):
-        out.append(F.when(F.col(f"__g{i}") == 1, F.lit(label)).otherwise(F.col(d)).alias(d))
-    out.append(F.col(value).cast("bigint").alias(value))
-    out += [F.col(name) for name in (extra or {})]
-    return grouped.select(*out)
+    subsets = [c for k in range(len(dims), -1, -1) for c in combinations(dims, k)]
+    if exact and count is None:
+        counts = _count_by_user(df, period, dims, subsets, user)
+    else:
+        estimate = F.approx_count_distinct(F.col(user), rsd) if count is None else count
+        counts = df.groupingSets([[period, *c] for c in subsets], period, *dims).agg(
+            estimate.alias("__n"), *[F.grouping(d).cast("boolean").alias(f"__all_{d}") for d in dims])
+    shown = [F.when(F.col(f"__all_{d}"), F.lit(label)).otherwise(F.col(d)).alias(d) for d, label in zip(dims, labels)]
+    return counts.select(period, *shown, F.col("__n").cast("bigint").alias(value))
+
+
+def _count_by_user(df: DataFrame, period: str, dims: list[str], subsets: list[tuple[str, ...]], user: str) -> DataFrame:
+    seen = df.groupBy(period, F.col(user).alias("__user")).agg(F.collect_set(F.struct(*dims)).alias("__segments"))
+
+    def rolled_up(kept: tuple[str, ...]) -> Column:
+        """The user's distinct segments with only the dimensions ``kept``."""
+        none = {d: F.lit(None).cast(df.schema[d].dataType) for d in dims}
+        return F.array_distinct(F.transform("__segments", lambda segment: F.struct(
+            *[(segment[d] if d in kept else none[d]).alias(d) for d in dims], *[F.lit(d not in kept).alias(f"__all_{d}") for d in dims])))
+
+    rows = seen.select(period, "__user", F.inline(F.concat(*map(rolled_up, subsets))))
+    return rows.groupBy(period, *dims, *[f"__all_{d}" for d in dims]).agg(F.count("__user").alias("__n"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,7 +20,7 @@ from readership.operators.attribution import clicks_per_pageview, product_events
 from readership.operators.kpis import monthly_sums
 from readership.session import store_path
 from readership.sources.schemas import DECLARED_DDL, SOURCES, declared_schema
-from readership.sources.tables import load, load_found, table_path
+from readership.sources.tables import load, load_found, stored_files, table_path
 from readership.sources.versioned import VersionedTable
 
 PAGEVIEW_TABLE = "pageviews_by_day"
@@ -81,30 +82,26 @@ class SchemaMismatchError(RuntimeError):
     """Raised when a source lacks a declared column or stores it with another type."""
 
 
-def _found(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {name: load_found(spark, root, name) for name in tables}
-
-
-def file_schemas(df: DataFrame) -> list[StructType]:
-    """The distinct schemas of the files behind a table, read from their footers in parallel."""
+def file_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    """The distinct schemas of a table's files, read from their footers in parallel; files without rows count too."""
 
     def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             schemas = []
             for uri in batch.column(0).to_pylist():
-                store, path = fs.FileSystem.from_uri(uri)
-                schemas.append(from_arrow_schema(pq.read_schema(path, filesystem=store)).json())
+                store, file = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                schemas.append(from_arrow_schema(pq.read_schema(file, filesystem=store)).json())
             yield pa.RecordBatch.from_arrays([pa.array(schemas, pa.string())], ["found"])
 
-    files = df.select("_metadata.file_path").distinct()
+    files = stored_files(spark, path).select("path")
     return [StructType.fromJson(json.loads(r.found)) for r in files.mapInArrow(footers, "found string").distinct().collect()]
 
 
-def schema_mismatches(found_tables: dict[str, DataFrame]) -> list[str]:
+def schema_mismatches(spark: SparkSession, paths: dict[str, str]) -> list[str]:
     """Declared columns that some file lacks or stores with another type (file footers only)."""
     out = set()
-    for name, df in found_tables.items():
-        for schema in [df.schema, *file_schemas(df)]:
+    for name, path in paths.items():
+        for schema in file_schemas(spark, path):
             found = {f.name: _type_name(f.dataType) for f in schema.fields}
             for f in declared_schema(name).fields:
                 if found.get(f.name) != _type_name(f.dataType):
@@ -141,12 +138,11 @@ def source_schema_check(spark: SparkSession, root: str, fail: bool = True) -> Da
 
     The check reads only file footers, so a bad source stops the run before any data is scanned.
     """
-    found = _found(spark, root, SOURCES)
     if fail:
-        bad = schema_mismatches(found)
+        bad = schema_mismatches(spark, {name: table_path(root, name) for name in SOURCES})
         if bad:
             raise SchemaMismatchError("; ".join(bad))
-    return schema_report(found)
+    return schema_report({name: load_found(spark, root, name) for name in SOURCES})
 
 
 def pageviews_by_day(store: str) -> VersionedTable:

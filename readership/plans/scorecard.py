@@ -2,7 +2,7 @@
 
 Every fact table is cut to the days its scope needs before it is aggregated: by default the
 last complete month with its year so far and the same month a year earlier, or every month
-from 1 January of last year. Then each KPI is reduced to one row per month and the rows are
+from 1 January of the year before it. Then each KPI is reduced to one row per month and the rows are
 aligned, split into scenarios and stored partitioned by ``month_year``. The run stops before
 any of this when an activity week has no single fiscal-calendar row.
 """
@@ -90,9 +90,10 @@ def scorecard(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF, scop
     as_of = as_date(as_of)
     check_calendar(spark, root)
     months = kpi_frames(spark, root, scope_periods(as_of, scope))
+    last = previous_month(as_of)[0]
     if scope == "previous_month":
-        months = months.where(F.col("month") == previous_month(as_of)[0].month)
-    return stack_forecast(scenarios(months, as_of.year), load(spark, root, "kpi_forecast")).select(*SCORECARD_COLUMNS)
+        months = months.where(F.col("month") == last.month)
+    return stack_forecast(scenarios(months, last.year), load(spark, root, "kpi_forecast")).select(*SCORECARD_COLUMNS)
 
 
 def monthly_scorecard(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF, scope: str = "previous_month",
@@ -105,7 +106,7 @@ def monthly_scorecard(spark: SparkSession, root: str, as_of: dt.date | str = AS_
 
 
 def scorecard_history_scope(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """The scorecard over every complete month from 1 January of last year."""
+    """The scorecard over every complete month from 1 January of the year before the last complete month."""
     return monthly_scorecard(spark, root, as_of, scope="history")
 
 

@@ -1,6 +1,6 @@
 """Reading source tables.
 
-Sources are Parquet tables named ``<root>/<name>.parquet``. Declared sources are read
+Sources are Parquet tables named ``<root>/<name>.parquet``, or tables of a catalog database. Declared sources are read
 with their declared schema, so a file whose column has another type fails the read
 instead of silently changing a report. Column pruning and predicate pushdown reach the
 Parquet scan because every report expresses its work with DataFrame operations.
@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 from readership.sources.schemas import DECLARED_DDL, declared_schema
 
 
+#: A root that names a catalog database instead of a folder: ``catalog:<database>``.
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``, with its declared schema when it has one."""
+    if root.startswith(CATALOG):
+        table = spark.table(f"{root.removeprefix(CATALOG)}.{name}")
+        return table.select(declared_schema(name).names) if name in DECLARED_DDL else table
     reader = spark.read
     if name in DECLARED_DDL:
         reader = reader.schema(declared_schema(name))

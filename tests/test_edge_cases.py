@@ -134,19 +134,20 @@ def test_no_clicks_gives_null_clicks(spark):
     assert [(r.num_pv, r.num_pclicks) for r in out] == [(2, None)]
 
 
-def test_january_run_has_prior_year_row(spark, tmp_path):
-    cal = [(D(2022, 12, 4) + dt.timedelta(days=7 * i), 2022, 12, 49 + i) for i in range(5)]
+def test_january_run_reports_december_as_actuals(spark, tmp_path):
+    cal = [(D(y, 12, 5) + dt.timedelta(days=7 * i), y, 12, 49 + i) for y in (2021, 2022) for i in range(5)]
+    cal = [(d - dt.timedelta(days=d.weekday() + 1 if d.weekday() < 6 else 0), *rest) for d, *rest in cal]
     root = write_root(spark, str(tmp_path), {
-        "click_facts": [(D(2022, 12, 5), "RE1", "Search", "Review", 3, 30)],
+        "click_facts": [(D(2022, 12, 5), "RE1", "Search", "Review", 3, 30), (D(2021, 12, 7), "RE1", "Search", "Review", 5, 10)],
         "pageviews": [(D(2022, 12, 5), "p1", "u1", 1, 1, "Search", "Organic Search", "Google")],
         "fiscal_calendar": cal,
         "kpi_forecast": [(2023, 1, "forecast", *[1.0] * 13), (2023, 2, None, *[1.0] * 13)],
     })
-    out = scorecard.scorecard(spark, root, D(2023, 1, 9)).collect()
-    kinds = sorted((r.year, r.month, r.metric_type) for r in out)
-    assert kinds == [(2023, 1, "forecast"), (2023, 12, "prior year")]
-    prior = [r for r in out if r.metric_type == "prior year"][0]
-    assert prior.search_review_ctr == 0.1 and prior.pv == 1.0
+    for scope in ("previous_month", "history"):
+        out = {(r.year, r.month, r.metric_type): r for r in scorecard.scorecard(spark, root, D(2023, 1, 9), scope).collect()}
+        assert sorted(out) == [(2022, 12, "YTD averages"), (2022, 12, "actuals"), (2022, 12, "prior year"), (2023, 1, "forecast")]
+        assert out[2022, 12, "actuals"].search_review_ctr == 0.1 and out[2022, 12, "actuals"].pv == 1.0
+        assert out[2022, 12, "prior year"].search_review_ctr == 0.5
 
 
 def test_scorecard_stops_on_calendar_gap(spark, tmp_path):

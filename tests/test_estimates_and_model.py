@@ -3,7 +3,7 @@
 import math
 
 from readership.operators.forecast import fit_trend_season, forecast_months
-from readership.plans import monthly, subscribers, weekly
+from readership.plans import monthly, subscribers, summaries, weekly
 from tests.compare import data_root
 
 
@@ -48,7 +48,7 @@ def test_forecast_recovers_trend_and_season(spark):
 def test_history_with_estimates(spark):
     root = data_root("odd")
     keys = ["week_end", "user_type", "session_channel_2", "row_num"]
-    est = {tuple(r[k] for k in keys): r for r in weekly.weekly_active_history_approx(spark, root).collect()}
+    est = {tuple(r[k] for k in keys): r for r in summaries.weekly_active_history_approx(spark, root).collect()}
     exact = {tuple(r[k] for k in keys): r for r in weekly.weekly_active_history(spark, root).collect()}
     assert est.keys() == exact.keys()
     for k, r in exact.items():

@@ -188,7 +188,7 @@ def test_backfill_follows_product_and_sources(spark, tmp_path):
     assert subscribers.subscriber_trends_backfill(spark, str(root), D(2022, 12, 19), D(2022, 12, 26), min_year=2023).count() == 0
 
 
-@pytest.mark.parametrize("fault", ["missing", "other type"])
+@pytest.mark.parametrize("fault", ["missing", "other type", "other type, no rows"])
 @pytest.mark.parametrize("name", ["a", "z"])
 def test_schema_check_reads_every_file(spark, tmp_path, fault, name):
     """One bad file among several is found wherever it sorts."""
@@ -196,6 +196,6 @@ def test_schema_check_reads_every_file(spark, tmp_path, fault, name):
     folder = tmp_path / "page_catalog.parquet"
     good.coalesce(1).write.parquet(str(folder))
     bad = good.drop("page_type") if fault == "missing" else good.withColumn("page_type", F.lit(1))
-    bad.toPandas().to_parquet(folder / f"{name}.parquet")
-    found = quality.schema_mismatches({"page_catalog": spark.read.schema(good.schema).parquet(str(folder))})
+    bad.toPandas()[:0 if "no rows" in fault else None].astype({"page_type": "int32"} if "other" in fault else {}).to_parquet(folder / f"{name}.parquet")
+    found = quality.schema_mismatches(spark, {"page_catalog": str(folder)})
     assert len(found) == 1 and found[0].startswith("page_catalog.page_type")
