@@ -15,8 +15,6 @@ alike (1), an empty and a filled one are not (0). Equal texts have equal fingerp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -94,21 +92,18 @@ def likeness_of(a: str, b: str) -> float:
 
 
 @F.arrow_udf(StringType())
-def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield pa.array((fingerprint_of(text.as_py()) for text in batch), pa.string())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array((fingerprint_of(text.as_py() or "") for text in texts), pa.string())
 
 
 @F.arrow_udf(DoubleType())
-def _likenesses(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for a, b in batches:
-        yield pa.array(map(likeness_of, a.to_pylist(), b.to_pylist()), pa.float64())
+def _likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array(map(likeness_of, a.to_pylist(), b.to_pylist()), pa.float64())
 
 
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a text column."""
-    column = F.col(text) if isinstance(text, str) else text
-    return _fingerprints(F.coalesce(column.cast("string"), F.lit("")))
+    return _fingerprints((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
