@@ -27,7 +27,6 @@ from readership.llm.rows import slices, table, text_of, texts
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -107,7 +106,7 @@ def identify(docs: DataFrame, model: Model | None, id: str = "doc_id", text: str
         for batch in slices(batches, 1 << 20):
             every = texts(batch)
             names, scores = np.full(len(every), UNKNOWN, dtype=object), np.zeros(len(every))
-            some = [i for i, t in enumerate(every) if fitted and _LETTER.search(t)]
+            some = [i for i, t in enumerate(every) if fitted and any(map(str.isalpha, t))]
             if some:
                 names[some], scores[some] = fitted.predict([every[i] for i in some])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])

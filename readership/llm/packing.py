@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,33 +36,58 @@ MOST_OPEN = 1024
 #: Words whose ids a Python worker remembers, about 200 bytes each.
 REMEMBERED = 1 << 20
 _MARK = "\x01"
+#: The tokenizer's split of lower-case text, for printable ASCII without blanks.
+_ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordIds:
     """Ids of texts by a tokenizer that treats words between blanks independently.
 
     The ids of a word are looked up when it was seen before, which is much faster than
-    tokenizing it again.
+    tokenizing it again. A new word is cut into the tokenizer's own pieces (runs of letters in lower
+    case, digits, punctuation), of which most were seen in other words.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self._encode(_MARK)
+        self.special = re.compile("|".join(re.escape(t) for t in (_MARK, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))))
+        self.model = self.tokenizer.model
+        self.mark = self._pieces(_MARK)[0]
+        self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def _piece_ids(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces.clear()
+            self.pieces[piece] = np.array([token.id for token in self.model.tokenize(piece)], dtype="<u4").tobytes()
+        return self.pieces[piece]
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Encode many words at once, each followed by a mark."""
-        plain = [w for w in words if _MARK not in w]
-        found = {w: self._encode(w).tobytes() for w in words if _MARK in w}
-        for start in range(0, len(plain), 2000):
-            some = plain[start:start + 2000]
-            ids, first = self._encode("".join(f"{w} {_MARK} " for w in some)), 0
-            for word, end in zip(some, np.flatnonzero(ids == self.mark[0]).tolist(), strict=True):
-                found[word] = ids[first:end].tobytes()
-                first = end + 1
+        """The ids of new words.
+
+        Words of printable ASCII are cut here by the tokenizer's rule, which is much faster than its own
+        general way. Words with special tokens or marks are encoded alone.
+        """
+        found, others = {}, []
+        for word in words:
+            if self.special.search(word):
+                found[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            elif word.isascii() and word.isprintable():
+                found[word] = b"".join(map(self._piece_ids, _ASCII_PIECES.findall(word.lower())))
+            else:
+                others.append(word)
+        for start in range(0, len(others), 2000):
+            some, ids = iter(others[start:start + 2000]), []
+            for piece in self._pieces("".join(f"{w} {_MARK} " for w in others[start:start + 2000])):
+                if piece == self.mark:
+                    found[next(some)] = b"".join(ids)
+                    ids = []
+                else:
+                    ids.append(self._piece_ids(piece))
         return found
 
     def __call__(self, documents: list[str]) -> list[bytes]:
