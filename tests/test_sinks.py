@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +197,7 @@ def test_schema_check_reads_every_file(spark, tmp_path, fault, name):
     folder = tmp_path / "page_catalog.parquet"
     good.coalesce(1).write.parquet(str(folder))
     bad = good.drop("page_type") if fault == "missing" else good.withColumn("page_type", F.lit(1))
-    bad.toPandas()[:0 if "no rows" in fault else None].astype({"page_type": "int32"} if "other" in fault else {}).to_parquet(folder / f"{name}.parquet")
+    rows = bad.toArrow()
+    pq.write_table(rows.slice(0, 0 if "no rows" in fault else len(rows)), folder / f"{name}.parquet")
     found = quality.schema_mismatches(spark, {"page_catalog": str(folder)})
     assert len(found) == 1 and found[0].startswith("page_catalog.page_type")
