@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,8 @@ from readership.llm.rows import slices, table, text_of, texts
 LENGTH = 4096
 END_ID = 2
 MOST_OPEN = 1024
-#: Words whose ids a Python worker remembers, about 200 bytes each.
-REMEMBERED = 1 << 20
+#: Words, and pieces of words, whose ids a Python worker remembers, about 200 bytes each.
+REMEMBERED = 3 << 19
 _MARK = "\x01"
 #: The tokenizer's split of lower-case text, for printable ASCII without blanks.
 _ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -63,7 +64,8 @@ class WordIds:
         if piece not in self.pieces:
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
-            self.pieces[piece] = np.array([token.id for token in self.model.tokenize(piece)], dtype="<u4").tobytes()
+            ids = [token.id for token in self.model.tokenize(piece)]
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return self.pieces[piece]
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
@@ -72,9 +74,9 @@ class WordIds:
         Words of printable ASCII are cut here by the tokenizer's rule, which is much faster than its own
         general way. Words with special tokens or marks are encoded alone.
         """
-        found, others = {}, []
+        found, others, plain = {}, [], not self.special.search(" ".join(words))
         for word in words:
-            if self.special.search(word):
+            if not plain and self.special.search(word):
                 found[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
             elif word.isascii() and word.isprintable():
                 found[word] = b"".join(map(self._piece_ids, _ASCII_PIECES.findall(word.lower())))
