@@ -31,21 +31,24 @@ def active_users(
     rsd: float = DEFAULT_RSD,
     value: str = "sub_count",
     count: Column | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Distinct non-NULL ``user`` per ``period`` for every subset of ``dims`` (0 for none).
 
     ``labels[i]`` replaces ``dims[i]`` in rows where that dimension is rolled up. ``count`` replaces
-    the aggregate that counts users, for rows that hold them in another form.
+    the aggregate that counts users, for rows that hold them in another form. ``extra`` adds further
+    aggregates over the rows of each subset.
     """
     subsets = [c for k in range(len(dims), -1, -1) for c in combinations(dims, k)]
-    if exact and count is None:
+    if exact and count is None and not extra:
         counts = _count_by_user(df, period, dims, subsets, user)
     else:
-        estimate = F.approx_count_distinct(F.col(user), rsd) if count is None else count
+        if count is None:
+            count = F.count_distinct(user) if exact else F.approx_count_distinct(user, rsd)
         counts = df.groupingSets([[period, *c] for c in subsets], period, *dims).agg(
-            estimate.alias("__n"), *[F.grouping(d).cast("boolean").alias(f"__all_{d}") for d in dims])
+            count.alias("__n"), *[column.alias(name) for name, column in (extra or {}).items()], *[F.grouping(d).cast("boolean").alias(f"__all_{d}") for d in dims])
     shown = [F.when(F.col(f"__all_{d}"), F.lit(label)).otherwise(F.col(d)).alias(d) for d, label in zip(dims, labels)]
-    return counts.select(period, *shown, F.col("__n").cast("bigint").alias(value))
+    return counts.select(period, *shown, F.col("__n").cast("bigint").alias(value), *(extra or {}))
 
 
 def _count_by_user(df: DataFrame, period: str, dims: list[str], subsets: list[tuple[str, ...]], user: str) -> DataFrame:

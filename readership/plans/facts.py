@@ -51,7 +51,7 @@ def pageview_facts(spark: SparkSession, root: str, product: str = PRODUCT) -> Da
 def pageview_fact_table(spark: SparkSession, root: str, product: str = PRODUCT, store: str | None = None) -> DataFrame:
     """Store the pageview facts partitioned by day and return them; days change hands in one step."""
     table = VersionedTable(store or store_path(spark, root, FACT_TABLE), FACT_DDL, "date")
-    return table.refresh(pageview_facts(spark, root, product).hint("rebalance", "date"))
+    return table.read(spark, table.refresh(pageview_facts(spark, root, product).hint("rebalance", "date")))
 
 
 # Reference query (DuckDB).

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from readership.sources.sinks import read_table
+from readership.sources.sinks import read_table, refresh_partitions
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,15 @@ class VersionedTable:
         rows = spark.read.schema(f"{self.ddl}, run string").option("basePath", f"{self.path}/data").parquet(*folders)
         return rows.select(StructType.fromDDL(self.ddl).names)
 
-    def refresh(self, rows: DataFrame, keys: list | None = None) -> DataFrame:
-        """Replace partitions by ``rows`` and return the rows as stored.
+    def refresh(self, rows: DataFrame, keys: list | None = None) -> str:
+        """Replace partitions by ``rows`` and return the run, by which :meth:`read` finds these rows.
 
         The partitions of ``keys`` are replaced even if ``rows`` has nothing for them; without
         ``keys``, only those that ``rows`` holds.
         """
         spark, run = rows.sparkSession, uuid4().hex
         folder = f"{self.path}/data/run={run}"
-        rows.write.partitionBy(self.key).parquet(folder)
+        refresh_partitions(rows, folder, self.key)
         stored = read_table(spark, folder, self.ddl)
         filled = {r[0] for r in stored.select(self.key).distinct().collect()} if stored is not None else set()
         number = 1 + max((v.number for v in self._versions(spark).values()), default=0)
@@ -58,11 +58,12 @@ class VersionedTable:
             kind = StructType.fromDDL(self.ddl)[self.key].dataType.simpleString()
             entries = spark.createDataFrame(replaced, f"key {kind}, number bigint, filled boolean")
             entries.coalesce(1).write.parquet(f"{self.path}/versions/run={run}")
-        return self._rows(spark, [folder] if filled else [])
+        return run
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Only folders of current partitions are read."""
-        return self._rows(spark, [f"{self.path}/data/run={v.run}/{self.key}={key}" for key, v in self._versions(spark).items() if v.filled])
+    def read(self, spark: SparkSession, run: str | None = None) -> DataFrame:
+        """The current rows, or those of one ``run``. Only folders of current partitions are read."""
+        return self._rows(spark, [f"{self.path}/data/run={v.run}/{self.key}={key}" for key, v in self._versions(spark).items()
+                                  if v.filled and run in (None, v.run)])
 
     def keys(self, spark: SparkSession) -> set:
         """Partitions that were stored, those without rows too."""

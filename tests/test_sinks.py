@@ -35,7 +35,7 @@ def test_versioned_partitions_change_in_one_step(spark, tmp_path, monkeypatch):
     assert read() == [] and weeks.keys(spark) == set()
     a, b, c = D(2022, 1, 2), D(2022, 1, 9), D(2022, 1, 16)
     weeks.refresh(_weeks(spark, [(a, 1), (a, 2), (b, 3)]))
-    fresh = weeks.refresh(_weeks(spark, [(b, 4), (c, 5)]))
+    fresh = weeks.read(spark, weeks.refresh(_weeks(spark, [(b, 4), (c, 5)])))
     assert sorted(map(tuple, fresh.collect())) == [(b, 4), (c, 5)] and read() == [(a, 1), (a, 2), (b, 4), (c, 5)]
     reader = weeks.read(spark)
 
@@ -47,7 +47,7 @@ def test_versioned_partitions_change_in_one_step(spark, tmp_path, monkeypatch):
     assert read() == [(a, 1), (a, 2), (b, 4), (c, 5)]
 
     # without keys an empty result changes nothing; with a key it empties the partition
-    assert weeks.refresh(_weeks(spark, [])).count() == 0
+    assert weeks.read(spark, weeks.refresh(_weeks(spark, []))).count() == 0
     weeks.refresh(_weeks(spark, [(a, 7)]), [a, c])
     assert read() == [(a, 7), (b, 4)] and weeks.keys(spark) == {a, b, c}
     assert sorted(map(tuple, reader.collect())) == [(a, 1), (a, 2), (b, 4), (c, 5)]  # an earlier reader keeps its version
