@@ -69,28 +69,29 @@ def _sigmoid(x):
 def fit(rows: list[np.ndarray], toxic: np.ndarray, n_terms: int, epochs: int = 30, rate: float = 0.1, shrink: float = 1e-3) -> tuple:
     """Bias, weights and vectors of a factorization machine, by AdaGrad on the logistic loss.
 
-    ``rows`` holds each document's term numbers below ``n_terms``.
+    ``rows`` holds each document's term numbers below ``n_terms``, each once.
     """
     dice = np.random.default_rng(7)
     rare = np.sqrt((1 - toxic.mean()) / toxic.mean())  # what the rarer label weighs
     bias, w, v = float(np.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3))), np.zeros(n_terms), dice.normal(0, 0.02, (n_terms, FACTORS))
     seen_b, seen_w, seen_v = 1e-8, np.full(n_terms, 1e-8), np.full((n_terms, FACTORS), 1e-8)
+    column = np.empty(n_terms, dtype=np.int64)
     for _ in range(epochs):
         order = dice.permutation(len(rows))
         for start in range(0, len(order), 128):
             some = order[start:start + 128]
             terms = np.concatenate([rows[i] for i in some])
-            doc = np.repeat(np.arange(len(some)), [len(rows[i]) for i in some])
-            sums = np.zeros((len(some), FACTORS))
-            np.add.at(sums, doc, v[terms])
-            squares = np.bincount(doc, (v[terms] ** 2).sum(axis=1), len(some))
-            raw = bias + np.bincount(doc, w[terms], len(some)) + 0.5 * ((sums ** 2).sum(axis=1) - squares)
+            own = np.flatnonzero(np.bincount(terms, minlength=n_terms))
+            column[own] = np.arange(len(own))
+            holds = np.zeros((len(some), len(own)), dtype=np.float32)  # which of these documents holds which of their terms
+            holds[np.repeat(np.arange(len(some)), [len(rows[i]) for i in some]), column[terms]] = 1
+            held = holds @ np.c_[w[own], (v[own] ** 2).sum(axis=1), v[own]].astype(np.float32)
+            sums = held[:, 2:].astype(float)
+            raw = bias + held[:, 0] + 0.5 * ((sums ** 2).sum(axis=1) - held[:, 1])
             error = (_sigmoid(raw) - toxic[some]) * np.where(toxic[some], rare, 1) / len(some)
-            own, at = np.unique(terms, return_inverse=True)
-            slope_w = np.bincount(at, error[doc], len(own)) + shrink * w[own] / len(some)
-            slope_v = np.zeros((len(own), FACTORS))
-            np.add.at(slope_v, at, error[doc][:, None] * (sums[doc] - v[terms]))
-            slope_v += shrink * v[own] / len(some)
+            slope = holds.T @ np.c_[error, error[:, None] * sums].astype(np.float32)
+            slope_w = slope[:, 0] + shrink * w[own] / len(some)
+            slope_v = slope[:, 1:] - slope[:, :1] * v[own] + shrink * v[own] / len(some)
             seen_b += error.sum() ** 2
             seen_w[own] += slope_w ** 2
             seen_v[own] += slope_v ** 2
