@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -37,6 +38,8 @@ from readership.session import shared_dir
 
 REVISIT_FROM = 1000
 ARCHIVE_BYTES = 1 << 30
+#: Tasks that read archives, at most; with more archives each task reads several.
+MOST_TASKS = 10_000
 _READ = 1 << 18
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -55,6 +58,11 @@ def record(id: object, url: str | None, payload: bytes, refers_to: object, date:
     return squeeze.compress("\r\n".join(lines).encode() + b"\r\n\r\n") + squeeze.compress(block + b"\r\n\r\n") + squeeze.flush()
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder; Arrow knows S3 only by the scheme ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _urn(id: object) -> str:
     return f"<urn:page:{'' if id is None else quote(str(id), safe='')}>"
 
@@ -141,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     rows = rows.join(kept, "same", "left").select("id", "url", "html", F.when(long & (F.col("id") != F.col("kept")), F.col("kept")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         store.create_dir(base)
         out, records, path = None, 0, ""
         for batch in slices(batches):
@@ -169,7 +177,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     """All records of the archives listed by ``path``, one task reading some archives in turn."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = _store(folder)
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with store.open_input_stream(path, compression=None) as file:
@@ -188,7 +196,9 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     names = pa.schema([("id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                        ("refers_to", pa.string()), *([("payload", pa.binary())] if payloads else [])])
     schema = "id string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string" + ", payload binary" * payloads
-    return archives.select("path").repartition("path").mapInArrow(run, schema)
+    # with its number stated, Spark does not merge the partitions, which look tiny to it
+    tasks = min(max(1, archives.count()), MOST_TASKS)
+    return archives.select("path").repartition(tasks, "path").mapInArrow(run, schema)
 
 
 def archive_report(spark: SparkSession, root: str) -> DataFrame:

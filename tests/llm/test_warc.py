@@ -4,6 +4,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from readership.llm import warc
 
@@ -15,6 +16,8 @@ def test_round_trip(spark, tmp_path):
     archives = warc.write_archives(pages, str(tmp_path / "w"), archive_bytes=500)
     out = {r.id: r for r in warc.read_archives(archives, str(tmp_path / "w")).collect()}
     assert len(out) == len(rows) and archives.count() > 2
+    readers = warc.read_archives(archives, str(tmp_path / "w")).select(F.spark_partition_id()).distinct().count()
+    assert readers > 1
     for i, url, html in rows:
         r, payload = out[None if i is None else str(i)], (html or "").encode()
         assert (r.url, r.payload_bytes, r.payload_digest) == (url or "", len(payload), hashlib.sha1(payload).hexdigest())
