@@ -32,21 +32,55 @@ _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _SYMBOLS = 128
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where the value is worked out only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _parts(array: Column) -> Column:
+    """An array that is at hand, cut into about as many parts as each part has items."""
+    return _once(F.greatest(F.ceil(F.sqrt(F.size(array))).cast("int"), F.lit(1)), lambda size: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(array) - 1) / size).cast("int")), lambda i: F.slice(array, i * size + 1, size)))
+
+
+def _totals(steps: Column) -> Column:
+    """Running totals of an array of numbers."""
+    return F.aggregate(steps, F.array().cast("array<int>"), lambda so_far, step: F.array_append(so_far, F.coalesce(F.try_element_at(so_far, F.lit(-1)), F.lit(0)) + step))
+
+
 def _spans(text: Column, pattern: str, kind: str, accept=lambda match: F.lit(True)) -> Column:
-    """Accepted matches of a pattern, placed by the lengths of matches and of the gaps between."""
-    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
-                       lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
+    """Accepted matches of a pattern, placed by the lengths of matches and of the gaps between.
+
+    Appending to an array copies it, so places are added up within parts of the matches first,
+    and then over the parts.
+    """
+    matches = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda match, gap: F.struct(
+        F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("length"), (match.isNotNull() & accept(match)).alias("accepted")))
+    with_ends = lambda part: F.struct(part.alias("matches"), _totals(F.transform(part, lambda m: m["gap"] + m["length"])).alias("ends"))
+
+    def place(part: Column, end: Column) -> Column:
+        """The part's spans; ``end`` is where its last match ends in the text."""
+        before = end - F.try_element_at(part["ends"], F.lit(-1))
+        spans = F.zip_with(part["matches"], part["ends"], lambda match, end: F.when(match["accepted"], F.struct(
+            (before + end - match["length"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (before + end).alias("end"))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    def step(so_far: Column, next: Column) -> Column:
-        start = so_far["at"] + next["gap"]
-        end = start + F.coalesce(F.length(next["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        spans = F.when(next["match"].isNotNull() & accept(next["match"]), F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(end.alias("at"), spans.cast(_SPANS).alias("spans"))
+    def placed(parts: Column) -> Column:
+        return F.flatten(F.zip_with(parts, _totals(F.transform(parts, lambda p: F.try_element_at(p["ends"], F.lit(-1)))), place))
 
-    none = F.array().cast(_SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda x: x["spans"])).otherwise(none)
+    found = _once(matches, lambda matches: _once(F.transform(_parts(matches), with_ends), placed))
+    return F.when(text.rlike(pattern), found.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+
+
+def _apart(found: Column, base: Column) -> Column:
+    """The spans of ``found`` that overlap none of ``base``; both are at hand and ``found`` is in order."""
+    overlap = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+
+    def part_apart(part: Column) -> Column:
+        near = F.filter(base, lambda b: overlap(b, F.get(part, F.lit(0))["start"], F.try_element_at(part, F.lit(-1))["end"]))
+        return _once(near, lambda near: F.filter(part, lambda x: ~F.exists(near, lambda b: overlap(b, x["start"], x["end"]))))
+
+    return F.when(F.size(found) > 0, F.flatten(F.transform(_parts(found), part_apart))).otherwise(found)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -69,10 +103,20 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     return random.withColumn("random", F.lit(True)).unionByName(words.withColumn("random", F.lit(False)))
 
 
+def _forms(word: str) -> Column:
+    """A word as identifiers and paths write it: size, size_size, SIZE_SIZE, sizeSize, size-size, size/size."""
+    snake = F.concat_ws("_", word, word)
+    return F.array(F.col(word), snake, F.upper(snake), F.concat(word, F.initcap(word)), F.concat_ws("-", word, word), F.concat_ws("/", word, word))
+
+
 def train(samples: DataFrame) -> list[float] | None:
-    """Log-likelihood ratio of every pair of characters, from ``string`` and ``random``."""
-    pairs = samples.where(F.length("string") > 1).groupBy("string", "random").agg(F.count("*").alias("n")).select(
-        "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: _pair(F.col("string"), i))).alias("pair"))
+    """Log-likelihood ratio of every pair of characters, from ``string`` and ``random``.
+
+    Every distinct string counts once, ordinary ones in each form that identifiers give them.
+    """
+    strings = samples.where(F.length("string") > 1).select("string", "random").distinct()
+    strings = strings.select("random", F.explode(F.when(F.col("random"), F.array("string")).otherwise(_forms("string"))).alias("string"))
+    pairs = strings.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: _pair(F.col("string"), i))).alias("pair"))
     rows = pairs.groupBy("random", "pair").count().collect()  # two for each pair of symbols at most
     counts = {kind: [0.5] * _SYMBOLS ** 2 for kind in (True, False)}
     for row in rows:
@@ -96,7 +140,8 @@ def secrets(docs: DataFrame, ratio: list[float] | None, id: str = "doc_id", text
         likelier = lambda match: F.aggregate(
             F.sequence(F.lit(1), F.length(match) - 1), F.lit(0.0), lambda total, i: total + F.get(model, _pair(match, i)).cast("double")) >= LEAST_RATIO
         found = _spans(F.col("text"), CANDIDATE, "random", likelier)
-        added = F.filter(found, lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+        rows = rows.withColumn("found", found)
+        added = _apart(F.col("found"), F.col("base"))
     return rows.select(F.col("id").alias(id), "base", F.array_sort(F.concat("base", added)).alias("spans"))
 
 
